@@ -11,7 +11,9 @@ from assayer.functions.messages import to_epoch_seconds
 
 READING_COLUMNS = ("id", "timestamp", "value", "type")
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Leading or trailing white space: Unicode white space plus the separator
+# controls U+001C to U+001F, as Python's str.strip removes them.
+_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def strip_space(c):
