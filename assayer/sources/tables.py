@@ -36,10 +36,17 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
         escaped = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {fmt}{part} "
                   f"LOCATION '{escaped}'")
-    if partition_by:
+    if partition_by and path_exists(spark, path):
         spark.catalog.recoverPartitions(table)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def append_table(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> None:
     """Append ``df`` to the named table at ``path``, creating it on first use."""
     register_table(df.sparkSession, table, path, df.schema, fmt=fmt)
@@ -57,15 +64,24 @@ def overwrite_table(df: DataFrame, table: str, path: str, fmt: str = "parquet")
 
 
 def replace_partitions(df: DataFrame, table: str, path: str,
-                       partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
+                       partition_by: tuple[str, ...], fmt: str = "parquet",
+                       dynamic: bool = True) -> None:
     """Write ``df`` into the partitioned table, replacing only the partitions it holds.
 
     A replayed micro-batch writes the same partition values again, so its
-    earlier rows are replaced rather than duplicated.
+    earlier rows are replaced rather than duplicated.  With ``dynamic``
+    false every partition of the table is replaced.
     """
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c not in partition_by]
     ordered = df.select(*data_cols, *partition_by)
     register_table(spark, table, path, ordered.schema, partition_by=partition_by, fmt=fmt)
-    (ordered.write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    # insertInto takes the overwrite mode from the session, so it is set for
+    # this write only.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic" if dynamic else "static")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)

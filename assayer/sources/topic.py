@@ -69,7 +69,21 @@ def read_topic(spark: SparkSession, servers: str | None, topic: str, *,
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.options(**options).parquet(archive)
+    return reader.options(**options).parquet(stream_path(spark, archive))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is, a single file as a glob.
+
+    The stream source needs a folder or a pattern; a pattern matching exactly
+    the one file reads it as a stream of one file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
 
 
 def read_topic_batch(spark: SparkSession, servers: str | None, topic: str, *,
