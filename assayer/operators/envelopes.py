@@ -81,5 +81,8 @@ def pack_envelopes(df: DataFrame, batch_key: Sequence[str], order_by: Sequence[C
                      *[F.col(f).alias(f) for f in fields])
     g = df.groupBy(*batch_key).agg(F.count(F.lit(1)).alias("n"),
                                    F.sort_array(F.collect_list(keyed)).alias("_rows"))
-    return g.select(*batch_key, "n",
-                    *[F.transform("_rows", lambda r, f=f: r.getField(f)).alias(f) for f in fields])
+    return g.select(*batch_key, "n", *[F.transform("_rows", _field_of(f)).alias(f) for f in fields])
+
+
+def _field_of(name: str):
+    return lambda r: r.getField(name)

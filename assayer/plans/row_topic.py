@@ -87,7 +87,7 @@ SELECT partition, "offset", violations, valid FROM ({ROW_CHECKS_SQL}) WHERE NOT
 """
 
 INT_RULE_SQL = f"""
-SELECT partition, "offset", id_outcome AS outcome,
+SELECT partition, "offset", id_text, id_outcome AS outcome,
        CASE WHEN id_outcome = 'pass' THEN TRY_CAST(regexp_replace(id_text, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS id
 FROM ({ROW_CHECKS_SQL}) WHERE NOT malformed
 """

@@ -26,6 +26,31 @@ from assayer.streaming.pipeline import CleanseSettings, backfill, start_cleanse
 from assayer.streaming.state import (read_running_metrics, start_running_metrics,
                                      start_running_totals)
 
+def _cleansed_sql() -> str:
+    from assayer.plans.row_topic import CLEANSED_SQL
+    return f"SELECT id, timestamp, value, type FROM ({CLEANSED_SQL})"
+
+
+def _envelope_cleansed_sql() -> str:
+    from assayer.plans.envelope_topic import ENVELOPE_POSITIONS_SQL
+    return f"""
+SELECT TRY_CAST(regexp_replace(id_text, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS id, ts AS timestamp,
+       TRY_CAST(value_text AS DOUBLE) AS value, type_text AS type
+FROM ({ENVELOPE_POSITIONS_SQL}) WHERE len(violations) = 0
+"""
+
+
+def _running_metrics_sql() -> str:
+    from assayer.plans.landed import LANDED, metrics_sql
+    return f"SELECT constraint_id, n, value FROM ({metrics_sql(LANDED)})"
+
+
+# What the streaming jobs end with, in SQL over the stored topics.
+CLEANSED_READINGS_SQL = _cleansed_sql()
+CLEANSED_ENVELOPE_READINGS_SQL = _envelope_cleansed_sql()
+TOPIC_RECORDS_SQL = "SELECT * FROM reading_records"
+RUNNING_QUALITY_METRICS_SQL = _running_metrics_sql()
+
 ROW_TOPIC_NAME = "readings.rows"
 ENVELOPE_TOPIC_NAME = "readings.batches"
 

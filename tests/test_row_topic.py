@@ -11,7 +11,7 @@ from tests.conftest import assert_same, duck
 CASES = [
     (rt.cleansed_rows, rt.CLEANSED_ROWS_SQL, None),
     (rt.row_violations, rt.ROW_VIOLATIONS_SQL, None),
-    (rt.int_rule, rt.INT_RULE_SQL, ["partition", "offset", "outcome", "id"]),
+    (rt.int_rule, rt.INT_RULE_SQL, None),
     (rt.length_rule, rt.LENGTH_RULE_SQL, None),
     (rt.mask_rule, rt.MASK_RULE_SQL, None),
     (rt.rule_failure_counts, rt.RULE_FAILURE_COUNTS_SQL, None),

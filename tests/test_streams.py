@@ -83,3 +83,18 @@ def test_many_batches_and_lost_catalog_keep_rows(spark, small):
     malformed = q.filter(F.array_contains("violations", "message:malformed")).count()
     assert q.count() == rejected + malformed
     assert sum(r.valid_rows for r in log) == streams.cleansed_table(spark, s).count()
+
+
+def test_stream_results_match_sql(spark, odd):
+    from tests.conftest import assert_same, duck
+    con = duck(odd)
+    assert_same(streams.cleanse_reading_stream(spark, odd), con, streams.CLEANSED_READINGS_SQL)
+    assert_same(streams.cleanse_envelope_stream(spark, odd), con, streams.CLEANSED_ENVELOPE_READINGS_SQL)
+    assert_same(streams.running_quality_metrics(spark, odd), con, streams.RUNNING_QUALITY_METRICS_SQL)
+    assert_same(streams.read_topic_records(spark, odd), con, streams.TOPIC_RECORDS_SQL)
+
+
+def test_merge_batch_log_matches_sql(spark, odd):
+    from assayer.plans import run_log
+    from tests.conftest import assert_same, duck
+    assert_same(run_log.merge_batch_log(spark, odd), duck(odd), run_log.MERGE_BATCH_LOG_SQL)
