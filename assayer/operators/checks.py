@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEVERITY = {"success": 0, "warning": 1, "error": 2}
@@ -92,21 +92,37 @@ def measure(df: DataFrame, constraints: Sequence[Constraint], by: Sequence[str]
         parts.append(base.selectExpr(
             *[f"`{b}`" for b in by], "n",
             f"stack({len(counted)}, {pairs}) AS (constraint_id, hits)"))
-    for c in constraints:
-        if c.metric != "uniqueness":
-            continue
-        cols = list(c.columns)
-        no_null = F.lit(True)
-        for col in cols:
-            no_null = no_null & F.col(col).isNotNull()
-        per_tuple = (df.withColumn("_complete", no_null)
-                     .groupBy(*by, *cols, "_complete").agg(F.count(F.lit(1)).alias("_k")))
-        # n comes from the same aggregation, so no join is needed.
-        parts.append(per_tuple.groupBy(*by).agg(
+    unique = [c for c in constraints if c.metric == "uniqueness"]
+    if unique:
+        # One row per (row, uniqueness constraint) holding that constraint's
+        # tuple, so all uniqueness metrics share one aggregation and one scan.
+        key_cols = sorted({col for c in unique for col in c.columns})
+        dtypes = {f.name: f.dataType for f in df.schema.fields}
+        entries = []
+        for c in unique:
+            complete = F.lit(True)
+            for col in c.columns:
+                complete = complete & F.col(col).isNotNull()
+            entries.append(F.struct(
+                F.lit(c.constraint_id).cast("bigint").alias("constraint_id"), complete.alias("_complete"),
+                *[(F.col(k) if k in c.columns else F.lit(None).cast(dtypes[k])).alias(f"_k_{k}")
+                  for k in key_cols]))
+        keyed = df.select(*by, F.inline(F.array(*entries)))
+        per_tuple = keyed.groupBy(*by, "constraint_id", "_complete", *[f"_k_{k}" for k in key_cols]) \
+            .agg(F.count(F.lit(1)).alias("_k"))
+        # n comes from the same aggregation, so no join with the counts is needed.
+        uniq = per_tuple.groupBy(*by, "constraint_id").agg(
             F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("n"),
-            F.lit(c.constraint_id).cast("bigint").alias("constraint_id"),
             F.sum(F.when(F.col("_complete") & (F.col("_k") == 1), F.lit(1)).otherwise(F.lit(0))
-                  ).cast("bigint").alias("hits")))
+                  ).cast("bigint").alias("hits"))
+        if not by:
+            # Over an empty input every uniqueness constraint still gets its
+            # row (n = 0); the constraint list is fixed-size configuration.
+            ids = df.sparkSession.createDataFrame([(c.constraint_id,) for c in unique],
+                                                  "constraint_id bigint")
+            uniq = F.broadcast(ids).join(uniq, "constraint_id", "left").select(
+                "constraint_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "hits")
+        parts.append(uniq.select(*by, "n", "constraint_id", "hits"))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -179,8 +195,11 @@ def summarize(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def check_statuses(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each result with ``check_status``: its check's rolled-up status."""
-    checks = summarize(results, by).filter(F.col("check_name").isNotNull()).select(
-        *by, "check_name", F.col("status").alias("check_status"))
-    keys = [*by, "check_name"]
-    return results.join(checks, keys, "left")
+    """Each result with ``check_status``: its check's rolled-up status.
+
+    A window over the check's few constraints rolls up the status without
+    computing the results a second time for a join.
+    """
+    failing_rank = F.when(F.col("status") == "failure", _severity_rank(F.col("level"))).otherwise(0)
+    w = Window.partitionBy(*by, "check_name")
+    return results.withColumn("check_status", _status_of_rank(F.max(failing_rank).over(w)))

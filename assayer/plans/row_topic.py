@@ -385,15 +385,21 @@ def unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_parse_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields present in a message that the typed parse turns into null."""
-    records = _records(spark, folder)
-    raw = parse_row_messages(records).filter(~F.col("malformed")).select(
-        "partition", "offset", *[F.col(f).alias(f"{f}_raw") for f in ("id", "value", "type")])
-    typed = typed_parse(records).select("partition", "offset", "id", "value", "type")
-    both = raw.join(typed, ["partition", "offset"])
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_raw").alias("raw_text"),
-                               F.col(f).isNull().alias("lost")) for f in ("id", "value", "type")])
-    return (both.select("partition", "offset", F.inline(pairs))
+    """Fields present in a message that the typed parse turns into null.
+
+    Both parses run in the same projection of each record, so the two
+    readings of a message meet without a join.
+    """
+    from assayer.functions.messages import READING_SCHEMA, parse_json, text_schema, typed_schema
+    payload = decode_payload(F.col("value"))
+    both = _records(spark, folder).select("partition", "offset", F.inline(F.array(F.struct(
+        parse_json(payload, text_schema(READING_FIELDS)).alias("raw"),
+        parse_json(payload, typed_schema(READING_SCHEMA)).alias("typed")))))
+    fields = ("id", "value", "type")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col("raw").getField(f).alias("raw_text"),
+                               F.col("typed").getField(f).isNull().alias("lost")) for f in fields])
+    well_formed = F.col("raw").isNotNull() & F.col("raw").getField("_corrupt_record").isNull()
+    return (both.filter(well_formed).select("partition", "offset", F.inline(pairs))
             .filter(F.col("raw_text").isNotNull() & F.col("lost"))
             .select("partition", "offset", "field", "raw_text"))
 

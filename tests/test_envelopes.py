@@ -74,3 +74,17 @@ def test_checks_per_envelope_covers_good_envelopes(spark, medium):
     assert res.count() == msgs * n_specs
     size = {(r.partition, r.offset): r.value for r in res.filter("constraint_id = 1001").collect()}
     assert all(v >= 1 for v in size.values())
+
+
+RECONCILE_SQL = f"""
+WITH m AS ({et.ENVELOPE_MESSAGES_SQL}), p AS ({et.ENVELOPE_POSITIONS_SQL})
+SELECT 'readings.batches' AS topic, (SELECT count(*) FROM m) AS records,
+       (SELECT count(*) FROM m WHERE malformed) AS malformed, (SELECT count(*) FROM m WHERE ragged) AS ragged,
+       (SELECT count(*) FROM p) AS readings, (SELECT count(*) FROM p WHERE len(violations) = 0) AS valid,
+       (SELECT count(*) FROM p WHERE len(violations) > 0) AS invalid
+"""
+
+
+def test_reconcile_envelopes_match_sql(spark, odd):
+    got = et.reconcile_counts(spark, odd).filter("topic = 'readings.batches'")
+    assert_same(got, duck(odd), RECONCILE_SQL)
