@@ -27,15 +27,17 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
                    partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Create ``table`` at ``path`` if the catalog lacks it, keeping existing files.
 
-    Partitions already present at the path are added to the catalog, so rows
-    written before a restart stay visible.
+    When the entry is new, partitions already present at the path are added
+    to the catalog, so rows written before a restart stay visible.  A table
+    the catalog knows is left alone, so this is cheap to call per write.
     """
-    if not spark.catalog.tableExists(table):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        escaped = path.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {fmt}{part} "
-                  f"LOCATION '{escaped}'")
+    if spark.catalog.tableExists(table):
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    escaped = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {fmt}{part} "
+              f"LOCATION '{escaped}'")
     if partition_by and path_exists(spark, path):
         spark.catalog.recoverPartitions(table)
 
@@ -85,3 +87,4 @@ def replace_partitions(df: DataFrame, table: str, path: str,
         ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
+
