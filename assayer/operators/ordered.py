@@ -112,17 +112,21 @@ def gap_sessions(df: DataFrame, group: Sequence[str], ts: str, gap_s: float,
 
 
 def lower_quantile_micros(df: DataFrame, group: Sequence[str], micros: str,
-                          p: float = 0.5, coarse: int = 1_000_000) -> DataFrame:
+                          p: float = 0.5, coarse: int = 1_000_000,
+                          hist: DataFrame | None = None) -> DataFrame:
     """Exact p-quantile per group: the smallest value v with count(<= v) >= p * n.
 
     Two passes of histogram refinement: counts per coarse bin locate the bin
     holding the target rank, then exact counts inside that bin alone locate
-    the value.  No group's values are ever gathered in one place.
+    the value.  No group's values are ever gathered in one place.  A caller
+    that already has the coarse counts (``group``, ``_bin``, ``_c``) passes
+    them as ``hist`` to save a pass.
     """
     g = list(group)
     binned = df.select(*g, F.col(micros).alias("_v")).filter(F.col("_v").isNotNull()) \
         .withColumn("_bin", F.floor(F.col("_v") / F.lit(coarse)))
-    hist = binned.groupBy(*g, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    if hist is None:
+        hist = binned.groupBy(*g, "_bin").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*g).orderBy("_bin")
     hist = (hist.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))

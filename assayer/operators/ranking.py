@@ -28,7 +28,9 @@ def with_global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "
     # so it is written to the checkpoint folder; a lost executor then re-reads
     # it instead of sorting again into different partitions.
     checkpoint_root(spark)
-    ordered = ordered.checkpoint(eager=True)
+    cached = ordered.persist()
+    ordered = cached.checkpoint(eager=True)  # computed once, written once
+    cached.unpersist()
     counts = sorted((r["_pid"], r["n"]) for r in
                     ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     starts, total = [], 0

@@ -494,15 +494,23 @@ def out_of_order_readings(spark: SparkSession, folder: str,
 
 
 def arrival_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Delay from event to topic per partition, with an exact lower median."""
+    """Delay from event to topic per partition, with an exact lower median.
+
+    One pass counts delays per (partition, whole second); the statistics
+    roll up from those bins and the median is refined inside its one bin.
+    """
     c = _cleansed(spark, folder).select("partition", _delay_micros().alias("d"))
-    stats = c.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("readings"),
-        (F.min("d") / F.lit(1e6)).alias("min_delay_s"), (F.max("d") / F.lit(1e6)).alias("max_delay_s"),
-        (F.avg("d") / F.lit(1e6)).alias("mean_delay_s"),
-        F.count_if(F.col("d") > F.lit(600_000_000)).alias("late"),
-        F.count_if(F.col("d") < 0).alias("ahead"))
-    med = ordered.lower_quantile_micros(c, ["partition"], "d", 0.5)
+    bins = c.groupBy("partition", F.floor(F.col("d") / F.lit(1_000_000)).alias("_bin")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("d").alias("_min"), F.max("d").alias("_max"),
+        F.sum("d").alias("_sum"), F.count_if(F.col("d") > F.lit(600_000_000)).alias("_late"),
+        F.count_if(F.col("d") < 0).alias("_ahead"))
+    stats = bins.groupBy("partition").agg(
+        F.sum("_c").cast("bigint").alias("readings"),
+        (F.min("_min") / F.lit(1e6)).alias("min_delay_s"), (F.max("_max") / F.lit(1e6)).alias("max_delay_s"),
+        (F.sum("_sum") / F.sum("_c") / F.lit(1e6)).alias("mean_delay_s"),
+        F.sum("_late").cast("bigint").alias("late"), F.sum("_ahead").cast("bigint").alias("ahead"))
+    med = ordered.lower_quantile_micros(c, ["partition"], "d", 0.5,
+                                        hist=bins.select("partition", "_bin", "_c"))
     return stats.join(med, "partition", "left").select(
         "partition", "readings", "min_delay_s", "max_delay_s", "mean_delay_s",
         (F.col("quantile_micros") / F.lit(1e6)).alias("median_delay_s"), "late", "ahead")

@@ -6,25 +6,16 @@ from the same checkpoint resumes the totals instead of starting over.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from assayer.operators.checks import Constraint
 from assayer.operators.landed import READING_COLUMNS
 
 
-# Functions of this module run in Python workers; ship them by value so the
-# workers need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _counted(constraints: Sequence[Constraint]) -> list[Constraint]:
     return [c for c in constraints if c.metric != "uniqueness"]
 
@@ -33,19 +24,22 @@ def _unique(constraints: Sequence[Constraint]) -> list[Constraint]:
     return [c for c in constraints if c.metric == "uniqueness"]
 
 
-def _count_singletons(key, batches, state):
-    """State per (constraint, tuple): how often the tuple was seen.
+def singleton_change(count, first, total, current):
+    """Change in the number of tuples seen exactly once, for a tuple updated in this batch.
 
-    Emits the change in the number of tuples seen exactly once: +1 when a
-    tuple is first seen once, -1 when a tuple seen once is seen again.
+    ``count`` is how often the tuple was seen so far, ``first`` and
+    ``current`` the earliest and the current micro-batch time (as tags), and
+    ``total`` the sum of the tags of all its rows.  A new tuple (first seen
+    now) adds one singleton if it was seen once.  An older tuple was a
+    singleton before this batch exactly when its one earlier row plus this
+    batch's rows account for the whole sum; it is no longer one now.  Any
+    two or more earlier rows have tags below ``current`` and give a smaller
+    sum, so the test is exact.
     """
-    seen = sum(len(b) for b in batches)
-    before = state.get[0] if state.exists else 0
-    after = before + seen
-    state.update((after,))
-    delta = int(after == 1) - int(before == 1)
-    if delta:
-        yield pd.DataFrame({"constraint_id": [int(key[0])], "delta": [delta]})
+    new = first == current
+    was_single = total == first + (count - 1) * current
+    return (F.when(new, F.when(count == 1, 1).otherwise(0))
+            .otherwise(F.when(was_single, -1).otherwise(0)))
 
 
 def start_running_metrics(stream: DataFrame, constraints: Sequence[Constraint],
@@ -58,9 +52,10 @@ def start_running_metrics(stream: DataFrame, constraints: Sequence[Constraint],
     rows meeting each counted constraint in a streaming aggregation (partial
     sums are combined map-side) and rewrites the small totals table each
     batch.  The other keeps, per uniqueness constraint and tuple, how often
-    the tuple was seen, and appends per-batch changes in the number of
-    singleton tuples, keyed by batch id so a replayed batch replaces its own
-    line.  :func:`read_running_metrics` combines them.
+    the tuple was seen (see :func:`singleton_change`), and writes each
+    batch's change in the number of singleton tuples under its batch id, so
+    a replayed batch replaces its own line.  :func:`read_running_metrics`
+    combines them.
     """
     rows = stream.select(*READING_COLUMNS)
     counted = _counted(constraints)
@@ -86,6 +81,9 @@ def start_running_metrics(stream: DataFrame, constraints: Sequence[Constraint],
     queries = [q1]
     unique = _unique(constraints)
     if unique:
+        # The micro-batch time, the same for every row of a batch and rising
+        # from batch to batch, tags each row with the batch it came in.
+        tag = F.unix_micros(F.current_timestamp()).cast("decimal(38,0)")
         parts = []
         for c in unique:
             complete = F.lit(True)
@@ -94,20 +92,24 @@ def start_running_metrics(stream: DataFrame, constraints: Sequence[Constraint],
             parts.append(rows.filter(complete).select(
                 F.lit(c.constraint_id).cast("bigint").alias("constraint_id"),
                 *[(F.col(col) if col in c.columns else F.lit(None).cast(rows.schema[col].dataType))
-                  .alias(f"k_{col}") for col in READING_COLUMNS]))
+                  .alias(f"k_{col}") for col in READING_COLUMNS], tag.alias("_tag")))
         keyed = parts[0]
         for p in parts[1:]:
             keyed = keyed.unionByName(p)
-        deltas = keyed.groupBy("constraint_id", *[f"k_{c}" for c in READING_COLUMNS]) \
-            .applyInPandasWithState(_count_singletons, "constraint_id long, delta long",
-                                    "seen long", "append", GroupStateTimeout.NoTimeout)
+        # Per tuple: how often it was seen, and the first, last and summed
+        # batch tags; the state store keeps these across batches and the
+        # partial sums combine map-side, so a frequent tuple costs no more.
+        seen = keyed.groupBy("constraint_id", *[f"k_{c}" for c in READING_COLUMNS]).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first"),
+            F.max("_tag").alias("_last"), F.sum("_tag").alias("_sum"))
 
         def write_deltas(df: DataFrame, batch_id: int) -> None:
-            (df.groupBy("constraint_id").agg(F.sum("delta").cast("bigint").alias("delta"))
+            change = singleton_change(F.col("_n"), F.col("_first"), F.col("_sum"), F.col("_last"))
+            (df.groupBy("constraint_id").agg(F.sum(change).cast("bigint").alias("delta"))
              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(f"{singles_path}/batch_id={batch_id}"))
 
-        q2 = trig(deltas.writeStream.outputMode("append").foreachBatch(write_deltas)
+        q2 = trig(seen.writeStream.outputMode("update").foreachBatch(write_deltas)
                   .option("checkpointLocation", f"{checkpoint_path}/singles")).start()
         queries.append(q2)
     return queries

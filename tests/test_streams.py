@@ -98,3 +98,26 @@ def test_merge_batch_log_matches_sql(spark, odd):
     from assayer.plans import run_log
     from tests.conftest import assert_same, duck
     assert_same(run_log.merge_batch_log(spark, odd), duck(odd), run_log.MERGE_BATCH_LOG_SQL)
+
+
+def test_running_uniqueness_across_many_batches(spark, odd):
+    # Landed rows split into four files, read one per micro-batch, so repeats
+    # of a tuple fall into different batches.
+    from assayer.operators.checks import constraints_from_specs
+    from assayer.streaming.state import read_running_metrics, start_running_metrics
+    folder = tempfile.mkdtemp(prefix="landed-")
+    rows = read_table(spark, odd, "landed_readings").select(*["id", "timestamp", "value", "type"])
+    rows.repartition(4).write.parquet(os.path.join(folder, "in"))
+    suite = constraints_from_specs(read_table(spark, odd, "check_specs"))
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(os.path.join(folder, "in"))
+    for q in start_running_metrics(stream, suite, os.path.join(folder, "totals"),
+                                   os.path.join(folder, "singles"), os.path.join(folder, "ck"),
+                                   available_now=True):
+        q.awaitTermination()
+    got = {r.constraint_id: r.value for r in read_running_metrics(
+        spark, suite, os.path.join(folder, "totals"), os.path.join(folder, "singles")).collect()}
+    want = {r.constraint_id: r.value for r in landed.quality_metrics(spark, odd).collect()}
+    assert len(os.listdir(os.path.join(folder, "singles"))) >= 4
+    for k in want:
+        assert abs(got[k] - want[k]) < 1e-12
