@@ -67,6 +67,16 @@ def parse_json(payload: Column, schema: str, raw: bool = False,
     return F.from_json(payload, schema, opts)
 
 
+def flatten_struct(df, column: str, keep=()):
+    """Promote the fields of struct ``column`` to columns, next to the ``keep`` columns.
+
+    Written as a generator over a one-element array, so an expensive
+    expression producing the struct (a JSON parse) is evaluated once even
+    when later filters refer to several of its fields.
+    """
+    return df.select(*keep, F.inline(F.array(F.col(column))))
+
+
 def is_malformed(parsed: Column) -> Column:
     """True where parsed text was not one readable JSON object.
 

@@ -16,7 +16,7 @@ from assayer.operators import checks, ordered, topic_stats
 from assayer.operators.landed import strip_space
 from assayer.operators.readings import (MALFORMED, parse_row_messages, parse_rows_typed as typed_parse,
                                         producer_name, reading_outcomes, row_validation)
-from assayer.sources.tables import read_table
+from assayer.sources.tables import read_table, spread_input
 
 ROW_TOPIC = "reading_records"
 
@@ -246,7 +246,7 @@ CONSTRAINT_RESULTS_SQL_SOURCE = f"SELECT id, timestamp, value, type FROM ({CLEAN
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ROW_TOPIC)
+    return spread_input(read_table(spark, folder, ROW_TOPIC))
 
 
 def _cleansed(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,3 +137,14 @@ def test_quantiles_and_distinct_within_bounds(spark, medium):
             assert r.distinct_ids == exact
         else:
             assert abs(r.distinct_ids - exact) <= 0.05 * exact
+
+
+def test_row_path_plan_parses_once_without_shuffle_or_python(spark, medium):
+    from assayer.sources.tables import read_table
+    valid = row_validation(read_table(spark, medium, "reading_records")).valid
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert "Exchange" not in plan
+    assert "Python" not in plan
+    scan = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line]
+    assert scan and "key" not in scan[0].split("ReadSchema")[-1]

@@ -61,3 +61,25 @@ def test_append_after_catalog_loss_keeps_rows(spark, odd):
     append_table(rows.limit(3), "kept_rows", path)
     assert spark.table("kept_rows").count() == 13
     spark.sql("DROP TABLE kept_rows")
+
+
+def test_run_until_stops_after_batches(spark):
+    from assayer.streaming.pipeline import run_until
+    stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 5).load()
+    folder = tempfile.mkdtemp(prefix="rate-")
+    q = (stream.writeStream.format("parquet").option("path", os.path.join(folder, "out"))
+         .option("checkpointLocation", os.path.join(folder, "ck")).trigger(processingTime="0.2 seconds")
+         .start())
+    run_until(q, batches=3)
+    assert not q.isActive
+    assert spark.read.parquet(os.path.join(folder, "out")).count() >= 15
+
+
+def test_flatten_struct_parses_once(spark):
+    from pyspark.sql import functions as F
+    from assayer.functions.messages import flatten_struct, parse_json
+    df = spark.createDataFrame([('{"id":"1","type":"car"}',)], "p string")
+    parsed = df.select(parse_json(F.col("p"), "id string, type string", raw=True).alias("m"))
+    flat = flatten_struct(parsed, "m").filter("id = '1' AND type = 'car'")
+    assert flat.count() == 1
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
