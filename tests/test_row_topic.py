@@ -141,7 +141,8 @@ def test_quantiles_and_distinct_within_bounds(spark, medium):
 
 def test_row_path_plan_parses_once_without_shuffle_or_python(spark, medium):
     from assayer.sources.tables import read_table
-    valid = row_validation(read_table(spark, medium, "reading_records")).valid
+    valid = row_validation(read_table(spark, medium, "reading_records")).valid.select(
+        "partition", "offset", "id", "timestamp", "value", "type")
     plan = valid._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
