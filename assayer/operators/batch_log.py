@@ -126,3 +126,25 @@ def stream_run_summary(log: DataFrame) -> DataFrame:
         F.sum(F.when(counted, F.col("invalid_rows"))).alias("invalid_rows"),
         F.count_if(~counted).alias("uncounted"),
         F.max("batch_id").alias("max_batch_id"))
+
+
+LATENCY_QUANTILES = (0.5, 0.95, 0.99)
+
+
+def latency_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per stream: approximate p50, p95 and p99 of validation time and cadence, in seconds.
+
+    Quantiles come from bounded-memory sketches (rank error 1/accuracy), so
+    a stream of any length is summarised without holding its lines.
+    """
+    c = with_cadence(effective_log(log))
+    ps = list(LATENCY_QUANTILES)
+    g = c.groupBy("stream_id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.percentile_approx(F.col("validate_ms") / F.lit(1000.0), ps, accuracy).alias("_v"),
+        F.percentile_approx("since_prev_s", ps, accuracy).alias("_c"))
+    out = [F.col("stream_id"), F.col("batches")]
+    for i, p in enumerate(ps):
+        tag = f"p{int(round(p * 100))}"
+        out += [F.col("_v")[i].alias(f"validate_{tag}_s"), F.col("_c")[i].alias(f"cadence_{tag}_s")]
+    return g.select(*out)

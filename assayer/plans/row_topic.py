@@ -242,6 +242,18 @@ bins AS (SELECT unnest(['null', 'nan', 'lt0', 'b0', 'b1', 'b2', 'b3', 'b4', 'b5'
 SELECT bins.bin, count(b.bin) AS readings FROM bins LEFT JOIN b ON b.bin = bins.bin GROUP BY bins.bin
 """
 
+VIOLATIONS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', broker_time) AS hour, count(*) AS records, count(*) FILTER (WHERE malformed) AS malformed,
+       count(*) FILTER (WHERE valid) AS valid, count(*) FILTER (WHERE NOT malformed AND NOT valid) AS invalid,
+       count(*) FILTER (WHERE NOT malformed AND list_contains(violations, 'id:not_null')) AS id_not_null,
+       count(*) FILTER (WHERE NOT malformed AND list_contains(violations, 'id:int')) AS id_int,
+       count(*) FILTER (WHERE NOT malformed AND list_contains(violations, 'type:not_null')) AS type_not_null,
+       count(*) FILTER (WHERE NOT malformed AND list_contains(violations, 'type:max_length')) AS type_max_length,
+       count(*) FILTER (WHERE NOT malformed AND list_contains(violations, 'timestamp:not_null')) AS timestamp_not_null,
+       count(*) FILTER (WHERE NOT malformed AND list_contains(violations, 'timestamp:mask')) AS timestamp_mask
+FROM ({ROW_CHECKS_SQL}) GROUP BY 1
+"""
+
 CONSTRAINT_RESULTS_SQL_SOURCE = f"SELECT id, timestamp, value, type FROM ({CLEANSED_SQL})"
 
 
@@ -516,6 +528,20 @@ def arrival_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("quantile_micros") / F.lit(1e6)).alias("median_delay_s"), "late", "ahead")
 
 
+def violations_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker hour: records, malformed, valid and invalid readings and each rule code.
+
+    Shows when a producer started sending bad readings; one aggregation.
+    """
+    o = reading_outcomes(_records(spark, folder))
+    aggs = [F.count(F.lit(1)).alias("records"), F.count_if("malformed").alias("malformed"),
+            F.count_if(F.coalesce("valid", F.lit(False))).alias("valid"),
+            F.count_if(~F.coalesce("valid", F.lit(True))).alias("invalid")]
+    aggs += [F.count_if(F.coalesce(F.array_contains("violations", c), F.lit(False))).alias(c.replace(":", "_"))
+             for c in RULE_CODES]
+    return o.groupBy(F.date_trunc("hour", "broker_time").alias("hour")).agg(*aggs)
+
+
 HISTOGRAM_BINS = ("null", "nan", "lt0", "b0", "b1", "b2", "b3", "b4", "b5", "b6", "b7", "b8", "b9", "ge1")
 
 

@@ -112,6 +112,11 @@ def stream_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bl.stream_run_summary(read_table(spark, folder, "batch_log"))
 
 
+def batch_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p95 and p99 of validation time and cadence per stream."""
+    return bl.latency_percentiles(read_table(spark, folder, "batch_log"))
+
+
 def merge_batch_log(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every batch-log line into a log table keyed by (stream_id, batch_id).
 

@@ -31,6 +31,7 @@ CASES = [
     (rt.out_of_order_readings, rt.OUT_OF_ORDER_READINGS_SQL, None),
     (rt.arrival_delay_stats, rt.ARRIVAL_DELAY_STATS_SQL, None),
     (rt.value_histogram, rt.VALUE_HISTOGRAM_SQL, None),
+    (rt.violations_by_hour, rt.VIOLATIONS_BY_HOUR_SQL, None),
     (rt.constraint_results, rt.CONSTRAINT_RESULTS_SQL, None),
 ]
 

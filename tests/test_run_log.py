@@ -49,3 +49,19 @@ def test_replay_keeps_latest_attempt(spark):
     assert [(r.batch_id, r.attempts, r.runs, r.lost_s) for r in rep] == [(1, 2, 2, 7.5)]
     s = bl.stream_run_summary(log).collect()[0]
     assert (s.batches, s.runs, s.uncounted, s.valid_rows, s.max_batch_id) == (3, 2, 1, 11, 2)
+
+
+def test_latency_percentiles_within_rank_bounds(spark, medium):
+    from assayer.operators import batch_log as bl
+    log = spark.read.parquet(f"{medium}/batch_log.parquet")
+    lines = {}
+    for r in bl.with_cadence(bl.effective_log(log)).collect():
+        lines.setdefault(r.stream_id, []).append(r)
+    for r in run_log.batch_latency_percentiles(spark, medium).collect():
+        rows = lines[r.stream_id]
+        assert r.batches == len(rows)
+        cad = sorted(x.since_prev_s for x in rows)
+        for p, q in ((0.5, r.cadence_p50_s), (0.95, r.cadence_p95_s), (0.99, r.cadence_p99_s)):
+            assert q in cad
+            le = sum(x <= q for x in cad)
+            assert (p - 0.01) * len(cad) <= le <= (p + 0.01) * len(cad) + 1
