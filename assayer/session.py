@@ -8,9 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this package expects.  Times are UTC throughout and
-# the adaptive planner re-plans shuffles from runtime statistics.
+# Settings every job in this package expects.  Times are UTC throughout, the
+# adaptive planner re-plans shuffles from runtime statistics (coalescing small
+# partitions, splitting skewed ones) and streaming state (de-duplication
+# keys, per-tuple counts) lives in RocksDB on local disk rather than on the
+# JVM heap, checkpointed to the shared folder.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
