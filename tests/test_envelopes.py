@@ -16,6 +16,7 @@ CASES = [
     (et.envelope_sizes, et.ENVELOPE_SIZES_SQL, None),
     (et.quarantine_messages, et.QUARANTINE_MESSAGES_SQL, None),
     (et.partition_offsets, et.PARTITION_OFFSETS_SQL, None),
+    (et.checks_per_envelope, et.CHECKS_PER_ENVELOPE_SQL, None),
 ]
 
 
