@@ -38,11 +38,15 @@ def parse_row_messages(records: DataFrame, fields: Sequence[str] = READING_FIELD
                        keep: Sequence[str] = tuple(RECORD_COLUMNS)) -> DataFrame:
     """One row per record: position, ``payload`` text, ``malformed`` and each field as text.
 
+    Record columns named in ``keep`` are carried along where the input has
+    them (renamed as in ``RECORD_COLUMNS``).
+
     A record is malformed when its value is null, empty, not valid UTF-8 or
     not one JSON object; its field texts are then null.  Fields are taken by
     exact, case-sensitive name; a JSON string gives its content, any other
     value its JSON text, a missing field or JSON null gives null.
     """
+    keep = [c for c in keep if c in records.columns]
     payload = decode_payload(F.col("value"))
     parsed = parse_json(payload, text_schema(fields))
     kept = [F.col(c).alias(RECORD_COLUMNS.get(c, c)) for c in keep]
