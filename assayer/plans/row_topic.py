@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from assayer.functions.messages import (READING_FIELDS, decode_payload, is_valid_utf8)
-from assayer.functions.rules import READING_RULES, IntRule, StringRule, TimestampRule
+from assayer.functions.messages import (READING_FIELDS, READING_SCHEMA, decode_payload, is_valid_utf8,
+                                        parse_json, text_schema, typed_schema)
+from assayer.functions.rules import IntRule, StringRule, TimestampRule
 from assayer.operators import checks, ordered, topic_stats
 from assayer.operators.landed import strip_space
 from assayer.operators.readings import (MALFORMED, parse_row_messages, parse_rows_typed as typed_parse,
@@ -306,8 +308,8 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
                       "violations")
 
 
-def _outcome(text, rule, dtype="string"):
-    from pyspark.sql.types import StringType
+def _outcome(text, rule):
+    """'null', 'pass' or 'fail' of one rule on field text."""
     ok = rule.conforms(text, StringType())
     return (F.when(text.isNull(), F.lit("null"))
             .when(F.coalesce(ok, F.lit(False)), F.lit("pass")).otherwise(F.lit("fail")))
@@ -315,7 +317,6 @@ def _outcome(text, rule, dtype="string"):
 
 def int_rule(spark: SparkSession, folder: str) -> DataFrame:
     """The 32-bit integer rule on each message's id text."""
-    from pyspark.sql.types import StringType
     rule = IntRule("id", nullable=False)
     p = parse_row_messages(_records(spark, folder)).filter(~F.col("malformed"))
     outcome = _outcome(F.col("id"), rule)
@@ -333,7 +334,6 @@ def length_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_rule(spark: SparkSession, folder: str) -> DataFrame:
     """The timestamp mask yyyy-MM-dd HH:mm:ss on each message, with the parsed time."""
-    from pyspark.sql.types import StringType
     rule = TimestampRule("timestamp", nullable=False, mask="yyyy-MM-dd HH:mm:ss")
     p = parse_row_messages(_records(spark, folder)).filter(~F.col("malformed"))
     outcome = _outcome(F.col("timestamp"), rule)
@@ -402,7 +402,6 @@ def typed_parse_losses(spark: SparkSession, folder: str) -> DataFrame:
     Both parses run in the same projection of each record, so the two
     readings of a message meet without a join.
     """
-    from assayer.functions.messages import READING_SCHEMA, parse_json, text_schema, typed_schema
     payload = decode_payload(F.col("value"))
     both = _records(spark, folder).select("partition", "offset", F.inline(F.array(F.struct(
         parse_json(payload, text_schema(READING_FIELDS)).alias("raw"),
