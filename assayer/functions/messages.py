@@ -97,6 +97,24 @@ def from_epoch(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_micros(micros))
 
 
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """A timestamp truncated to a whole number of ``seconds`` since the epoch (UTC).
+
+    Unlike ``date_trunc`` this does not depend on the session time zone:
+    hours are UTC hours even in a session set to a zone with a half-hour
+    offset.
+    """
+    step = F.lit(seconds * 1_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / step).cast("long") * step)
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal for ``yyyy-MM-dd HH:mm:ss`` text read as UTC."""
+    import datetime
+    moment = datetime.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=datetime.timezone.utc)
+    return F.timestamp_seconds(F.lit(int(moment.timestamp())))
+
+
 def to_epoch_seconds(ts: Column) -> Column:
     """A timestamp as fractional epoch seconds, exact to the microsecond."""
     return F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000.0)

@@ -141,8 +141,12 @@ class TimestampRule(Rule):
         return "mask" if self.mask else "epoch"
 
     def converted(self, c: Column, dtype: DataType) -> Column:
-        if isinstance(dtype, (TimestampType, TimestampNTZType)):
-            return c.cast("timestamp")
+        if isinstance(dtype, TimestampType):
+            return c
+        if isinstance(dtype, TimestampNTZType):
+            # A time without zone is read as UTC, whatever the session's zone.
+            text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyy-MM-dd HH:mm:ss.SSSSSSX")
         if self.mask is None:
             return from_epoch(c.try_cast("double"))
         text = c.cast("string")

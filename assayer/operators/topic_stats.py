@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.messages import utc_floor
 from assayer.operators.readings import producer_name
 
 RECORD_POSITION = ("topic", "partition", "offset")
@@ -29,7 +30,7 @@ def partition_offsets(records: DataFrame) -> DataFrame:
 
 def messages_per_second(records: DataFrame) -> DataFrame:
     """Records, payload bytes and distinct producers per broker second."""
-    return records.groupBy(F.date_trunc("second", "timestamp").alias("second")).agg(
+    return records.groupBy(utc_floor(F.col("timestamp"), 1).alias("second")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_distinct("key").alias("producers"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from assayer.functions.messages import (READING_FIELDS, READING_SCHEMA, decode_payload, is_valid_utf8,
-                                        parse_json, text_schema, typed_schema)
+                                        parse_json, text_schema, typed_schema, utc_floor)
 from assayer.functions.rules import IntRule, StringRule, TimestampRule
 from assayer.operators import checks, ordered, topic_stats
 from assayer.operators.landed import strip_space
@@ -538,7 +538,7 @@ def violations_by_hour(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(~F.coalesce("valid", F.lit(True))).alias("invalid")]
     aggs += [F.count_if(F.coalesce(F.array_contains("violations", c), F.lit(False))).alias(c.replace(":", "_"))
              for c in RULE_CODES]
-    return o.groupBy(F.date_trunc("hour", "broker_time").alias("hour")).agg(*aggs)
+    return o.groupBy(utc_floor(F.col("broker_time"), 3600).alias("hour")).agg(*aggs)
 
 
 HISTOGRAM_BINS = ("null", "nan", "lt0", "b0", "b1", "b2", "b3", "b4", "b5", "b6", "b7", "b8", "b9", "ge1")
