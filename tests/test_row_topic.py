@@ -150,3 +150,19 @@ def test_row_path_plan_parses_once_without_shuffle_or_python(spark, medium):
     assert "Python" not in plan
     scan = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line]
     assert scan and "key" not in scan[0].split("ReadSchema")[-1]
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_results_do_not_depend_on_partition_count(spark, odd, partitions):
+    con = duck(odd)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for job, sql in ((rt.producer_sessions, rt.PRODUCER_SESSIONS_SQL),
+                         (rt.id_counter_resets, rt.ID_COUNTER_RESETS_SQL),
+                         (rt.out_of_order_readings, rt.OUT_OF_ORDER_READINGS_SQL),
+                         (rt.arrival_delay_stats, rt.ARRIVAL_DELAY_STATS_SQL),
+                         (rt.constraint_results, rt.CONSTRAINT_RESULTS_SQL),
+                         (rt.top_invalid_sources, rt.TOP_INVALID_SOURCES_SQL)):
+            assert_same(job(spark, odd), con, sql)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
