@@ -24,7 +24,7 @@ from assayer.sources.tables import read_table
 from assayer.sources.topic import read_topic, stream_path
 from assayer.streaming.pipeline import CleanseSettings, backfill, start_cleanse
 from assayer.streaming.state import (read_running_metrics, start_running_metrics,
-                                     start_running_totals)
+                                     start_running_totals, windowed_counts)
 
 def _cleansed_sql() -> str:
     from assayer.plans.row_topic import CLEANSED_SQL
@@ -165,11 +165,7 @@ def windowed_counts_with_watermark(spark: SparkSession, folder: str) -> DataFram
     """Cleansed readings per type in one-minute event-time windows, behind a ten-minute watermark."""
     stream = read_topic(spark, None, ROW_TOPIC_NAME, archive=_archive(folder, "reading_records"))
     valid = row_validation(stream).valid.select(*READING_FIELDS)
-    counts = (valid.withWatermark("timestamp", "10 minutes")
-              .groupBy(F.window("timestamp", "1 minute"), "type").agg(F.count(F.lit(1)).alias("readings"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "type", "readings"))
-    return _sink_to_parquet(counts, "windowed_counts", spark)
+    return _sink_to_parquet(windowed_counts(valid), "windowed_counts", spark)
 
 
 def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:

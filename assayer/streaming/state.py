@@ -161,3 +161,19 @@ def start_running_totals(outcomes: DataFrame, names: Sequence[str], aggs: Sequen
         .option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_s} seconds")
     return w.start()
+
+
+def windowed_counts(readings: DataFrame, window: str = "1 minute", watermark: str = "10 minutes",
+                    by: Sequence[str] = ("type",)) -> DataFrame:
+    """Readings per event-time window and group, for append output.
+
+    A window is emitted once the watermark (the latest event time seen, less
+    ``watermark``) passes its end, and its state is then dropped.  Spark
+    judges a reading late against the watermark in force for the previous
+    micro-batch: a reading behind that is dropped; one that is only behind
+    the newest watermark still counts, in a window emitted at once.
+    """
+    counts = (readings.withWatermark("timestamp", watermark)
+              .groupBy(F.window("timestamp", window), *by).agg(F.count(F.lit(1)).alias("readings")))
+    return counts.select(F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"), *by, "readings")

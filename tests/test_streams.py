@@ -121,3 +121,64 @@ def test_running_uniqueness_across_many_batches(spark, odd):
     assert len(os.listdir(os.path.join(folder, "singles"))) >= 4
     for k in want:
         assert abs(got[k] - want[k]) < 1e-12
+
+
+def _record_files(spark, folder, batches):
+    # Made-up row messages, one file per micro-batch, written a second apart
+    # so the stream takes them in order.
+    import time
+    for i, payloads in enumerate(batches):
+        time.sleep(1.1)
+        rows = [(bytearray(p.encode()), 0, i * 100 + j) for j, p in enumerate(payloads)]
+        spark.createDataFrame(rows, "value binary, partition int, offset bigint").select(
+            F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"), "partition",
+            "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")) \
+            .coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_watermark_drops_late_readings(spark):
+    from assayer.operators.readings import row_validation
+    from assayer.sources.topic import read_topic
+    from assayer.streaming.state import windowed_counts
+    root = tempfile.mkdtemp(prefix="late-")
+    msg = '{{"id":{i},"timestamp":"{t}","value":0.5,"type":"car"}}'
+    _record_files(spark, os.path.join(root, "topic"), [
+        [msg.format(i=1, t="2024-03-04 10:00:10"), msg.format(i=2, t="2024-03-04 10:00:20")],
+        [msg.format(i=3, t="2024-03-04 10:30:00"), msg.format(i=4, t="2024-03-04 09:00:00")],
+        [msg.format(i=5, t="2024-03-04 08:00:00"), msg.format(i=6, t="2024-03-04 11:00:00")],
+    ])
+    stream = read_topic(spark, None, "t", archive=os.path.join(root, "topic"), max_files_per_trigger=1)
+    counts = windowed_counts(row_validation(stream).valid.select("id", "timestamp", "value", "type"))
+    q = (counts.writeStream.format("parquet").outputMode("append")
+         .option("path", os.path.join(root, "out")).option("checkpointLocation", os.path.join(root, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(str(r.window_start), r.readings) for r in spark.read.parquet(os.path.join(root, "out")).collect()}
+    # The 08:00 reading arrives after a batch that moved the watermark to
+    # 09:50:20 and is dropped.  The 09:00 reading came one batch earlier,
+    # when no watermark was in force yet for late rows, so it counts in a
+    # window emitted at once.  11:00 stays open behind the final watermark.
+    assert got == {("2024-03-04 10:00:00", 2), ("2024-03-04 10:30:00", 1), ("2024-03-04 09:00:00", 1)}
+
+
+def test_envelope_stream_replay_and_many_batches(spark, small):
+    folder = tempfile.mkdtemp(prefix="envelopes-")
+    read_table(spark, small, "envelope_records").repartitionByRange(3, "partition", "offset") \
+        .write.parquet(os.path.join(folder, "topic"))
+    s = streams.cleanse_settings(spark, os.path.join(folder, "topic"), "env_multi", layout="envelope",
+                                 topic="readings.batches", max_files_per_trigger=1)
+    failed = []
+
+    def fail_once(batch_id):
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("failure made up for the test")
+
+    try:
+        start_cleanse(spark, s, available_now=True, after_write=fail_once).awaitTermination()
+    except Exception:
+        assert failed
+    start_cleanse(spark, s, available_now=True).awaitTermination()
+    batch = envelope_validation(read_table(spark, small, "envelope_records")).valid
+    assert same(streams.cleansed_table(spark, s), batch)
+    assert sorted(r.batch_id for r in spark.table(s.tables["log"]).collect()) == [0, 1, 2]
