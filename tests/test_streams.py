@@ -182,3 +182,31 @@ def test_envelope_stream_replay_and_many_batches(spark, small):
     batch = envelope_validation(read_table(spark, small, "envelope_records")).valid
     assert same(streams.cleansed_table(spark, s), batch)
     assert sorted(r.batch_id for r in spark.table(s.tables["log"]).collect()) == [0, 1, 2]
+
+
+def test_running_metrics_resume_from_checkpoint(spark, odd):
+    from assayer.operators.checks import constraints_from_specs
+    from assayer.streaming.state import read_running_metrics, start_running_metrics
+    folder = tempfile.mkdtemp(prefix="landed-")
+    rows = read_table(spark, odd, "landed_readings").select("id", "timestamp", "value", "type")
+    halves = rows.randomSplit([0.5, 0.5], seed=7)
+    suite = constraints_from_specs(read_table(spark, odd, "check_specs"))
+    paths = [os.path.join(folder, p) for p in ("totals", "singles", "ck")]
+
+    def run():
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(folder, "in"))
+        for q in start_running_metrics(stream, suite, *paths, available_now=True):
+            q.awaitTermination()
+
+    halves[0].repartition(2).write.parquet(os.path.join(folder, "in"))
+    run()
+    first = {r.constraint_id: r.n for r in read_running_metrics(spark, suite, *paths[:2]).collect()}
+    halves[1].repartition(2).write.mode("append").parquet(os.path.join(folder, "in"))
+    run()
+    got = {r.constraint_id: (r.n, r.value) for r in read_running_metrics(spark, suite, *paths[:2]).collect()}
+    want = {r.constraint_id: r.value for r in landed.quality_metrics(spark, odd).collect()}
+    total = rows.count()
+    assert all(n < total for n in first.values())
+    for k in want:
+        assert got[k][0] == total and abs(got[k][1] - want[k]) < 1e-12
