@@ -215,7 +215,7 @@ def validate(df: DataFrame, schema: RowSchema) -> Validation:
     return Validation(df, schema, passes, violations, casts)
 
 
-# The reference job's row schema: id a non-null integer, type non-null text of
+# The cleanse job's row schema: id a non-null integer, type non-null text of
 # at most 20 characters, timestamp non-null text of mask yyyy-MM-dd HH:mm:ss.
 # value has no rule and is read as a double.
 READING_RULES = RowSchema(
