@@ -136,6 +136,12 @@ def stream_batch_checks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(s.tables["checks"])
 
 
+def check_status_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch of the cleanse job: each check's status and the suite's."""
+    results = stream_batch_checks(spark, folder)
+    return checks.summarize(results, by=("stream_id", "batch_id"))
+
+
 def stream_batch_log(spark: SparkSession, folder: str) -> DataFrame:
     """The cleanse job's batch log: one line per finished micro-batch."""
     s = cleanse_settings(spark, _archive(folder, "reading_records"), "batch_log")

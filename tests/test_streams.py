@@ -210,3 +210,13 @@ def test_running_metrics_resume_from_checkpoint(spark, odd):
     assert all(n < total for n in first.values())
     for k in want:
         assert got[k][0] == total and abs(got[k][1] - want[k]) < 1e-12
+
+
+def test_check_status_by_batch_rolls_up_each_batch(spark, small):
+    rows = streams.check_status_by_batch(spark, small).collect()
+    suites = [r for r in rows if r.check_name is None]
+    assert len(suites) == len({(r.stream_id, r.batch_id) for r in rows}) == 1
+    checks = [r for r in rows if r.check_name is not None]
+    assert suites[0].constraints == sum(r.constraints for r in checks)
+    assert suites[0].failed == sum(r.failed for r in checks)
+    assert {r.status for r in rows} <= {"success", "warning", "error"}
