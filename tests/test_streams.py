@@ -220,3 +220,14 @@ def test_check_status_by_batch_rolls_up_each_batch(spark, small):
     assert suites[0].constraints == sum(r.constraints for r in checks)
     assert suites[0].failed == sum(r.failed for r in checks)
     assert {r.status for r in rows} <= {"success", "warning", "error"}
+
+
+def test_command_line_job(spark, small):
+    from assayer.streaming.pipeline import main
+    root = tempfile.mkdtemp(prefix="cli-")
+    main(["--archive", os.path.join(small, "reading_records.parquet"), "--topic", "readings.rows",
+          "--output-path", os.path.join(root, "tables"), "--checkpoint-path", os.path.join(root, "ck"),
+          "--table", "cli_target", "--checks", os.path.join(small, "check_specs.parquet"),
+          "--available-now"])
+    assert same(spark.table("cli_target").select(*COLS), row_topic.cleansed_rows(spark, small))
+    assert spark.table("cli_target_checks").count() == read_table(spark, small, "check_specs").count()
