@@ -231,3 +231,20 @@ def test_command_line_job(spark, small):
           "--available-now"])
     assert same(spark.table("cli_target").select(*COLS), row_topic.cleansed_rows(spark, small))
     assert spark.table("cli_target_checks").count() == read_table(spark, small, "check_specs").count()
+
+
+def test_job_log_feeds_the_log_reports(spark, small):
+    from assayer.operators import batch_log as bl
+    folder = tempfile.mkdtemp(prefix="topic-")
+    read_table(spark, small, "reading_records").repartitionByRange(3, "partition", "offset") \
+        .write.parquet(os.path.join(folder, "topic"))
+    s = streams.cleanse_settings(spark, os.path.join(folder, "topic"), "logged", max_files_per_trigger=1)
+    start_cleanse(spark, s, available_now=True).awaitTermination()
+    log = spark.table(s.tables["log"]).select(*bl.LOG_COLUMNS)
+    cadence = sorted((r.batch_id, r.since_prev_s, r.since_start_s) for r in bl.batch_cadence(log).collect())
+    assert [c[0] for c in cadence] == [0, 1, 2]
+    assert all(c[1] > 0 and c[2] >= c[1] for c in cadence)
+    assert cadence[-1][2] >= sum(c[1] for c in cadence) - 1e-9
+    summary = bl.stream_run_summary(log).collect()[0]
+    assert (summary.batches, summary.runs, summary.uncounted) == (3, 1, 0)
+    assert summary.valid_rows == streams.cleansed_table(spark, s).count()
