@@ -144,22 +144,25 @@ def constraint_status(value: Column, lower: Column, upper: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), F.lit("success")).otherwise(F.lit("failure"))
 
 
-def _constraint_table(spark, constraints: Sequence[Constraint]) -> DataFrame:
-    rows = [(c.constraint_id, c.check_name, c.level, c.lower, c.upper) for c in constraints]
-    return spark.createDataFrame(
-        rows, "constraint_id bigint, check_name string, level string, lower double, upper double")
+def _lookup(constraints: Sequence[Constraint], attr: str, dtype: str) -> Column:
+    """A constraint attribute looked up by ``constraint_id`` from a literal map."""
+    pairs = [x for c in constraints
+             for x in (F.lit(c.constraint_id).cast("bigint"), F.lit(getattr(c, attr)).cast(dtype))]
+    return F.element_at(F.create_map(*pairs), F.col("constraint_id"))
 
 
 def verify(df: DataFrame, constraints: Sequence[Constraint], by: Sequence[str] = ()) -> DataFrame:
     """Metrics with their constraint's check, level and status.
 
-    The constraint table is the fixed-size configuration, joined by broadcast.
+    The constraint attributes are literals of the plan (the constraint list
+    is fixed-size configuration), so no join is needed.
     """
     metrics = measure(df, constraints, by)
-    conf = F.broadcast(_constraint_table(df.sparkSession, constraints))
-    out = metrics.join(conf, "constraint_id")
-    return out.select(*by, "n", "constraint_id", "check_name", "level", "metric", "value",
-                      constraint_status(F.col("value"), F.col("lower"), F.col("upper")).alias("status"))
+    lower, upper = _lookup(constraints, "lower", "double"), _lookup(constraints, "upper", "double")
+    return metrics.select(*by, "n", "constraint_id",
+                          _lookup(constraints, "check_name", "string").alias("check_name"),
+                          _lookup(constraints, "level", "string").alias("level"), "metric", "value",
+                          constraint_status(F.col("value"), lower, upper).alias("status"))
 
 
 def _severity_rank(status: Column) -> Column:
