@@ -42,21 +42,37 @@ class Constraint:
 
     def numerator(self) -> Column:
         """Count of rows meeting the constraint (not used for uniqueness)."""
+        return F.expr(self.numerator_sql())
+
+    def numerator_sql(self) -> str:
+        """The numerator as Spark SQL over the checked table's columns."""
         if self.metric == "size":
-            return F.count(F.lit(1))
-        c = F.col(self.columns[0])
+            return "count(1)"
+        c = f"`{self.columns[0]}`"
         if self.metric == "completeness":
-            return F.count(c)
+            return f"count({c})"
         if self.metric == "compliance_range":
-            inside = (c >= F.lit(self.range_min)) & (c < F.lit(self.range_max))
-            return F.count_if(c.isNull() | F.coalesce(inside, F.lit(False)))
+            lo, hi = _sql_double(self.range_min), _sql_double(self.range_max)
+            return f"count_if({c} IS NULL OR coalesce({c} >= {lo} AND {c} < {hi}, false))"
         if self.metric == "compliance_set":
             allowed = list(self.allowed or ())
-            member = c.cast("string").isin(allowed) if allowed else F.lit(False)
-            return F.count_if(c.isNull() | F.coalesce(member, F.lit(False)))
+            if not allowed:
+                return f"count_if({c} IS NULL)"
+            values = ", ".join(_sql_string(v) for v in allowed)
+            return f"count_if({c} IS NULL OR coalesce(CAST({c} AS STRING) IN ({values}), false))"
         raise ValueError(f"unknown metric {self.metric!r}")
 
 
+def _sql_string(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(v) -> str:
+    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
 def constraints_from_specs(specs: DataFrame) -> list[Constraint]:
     """Read a constraint table (one row per constraint) into constraint objects.
 
@@ -206,3 +222,59 @@ def check_statuses(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     failing_rank = F.when(F.col("status") == "failure", _severity_rank(F.col("level"))).otherwise(0)
     w = Window.partitionBy(*by, "check_name")
     return results.withColumn("check_status", _status_of_rank(F.max(failing_rank).over(w)))
+
+
+def verify_sql(constraints: Sequence[Constraint], view: str, types: dict[str, str]) -> str:
+    """Spark SQL computing :func:`verify` (without grouping) over the table ``view``.
+
+    Built once from the constraint list and run once per micro-batch, so a
+    batch pays for one analysed statement instead of a chain of DataFrame
+    steps.  ``types`` gives the SQL type of each column a uniqueness
+    constraint may name.
+    """
+    counted = [c for c in constraints if c.metric != "uniqueness"]
+    unique = [c for c in constraints if c.metric == "uniqueness"]
+    parts = []
+    ctes = []
+    if counted:
+        nums = ", ".join(f"{c.numerator_sql()} AS m{c.constraint_id}" for c in counted)
+        pairs = ", ".join(f"{c.constraint_id}L, CAST(m{c.constraint_id} AS BIGINT)" for c in counted)
+        ctes.append(f"base AS (SELECT count(1) AS n, {nums} FROM {view})")
+        ctes.append(f"counted AS (SELECT n, stack({len(counted)}, {pairs}) AS (constraint_id, hits) FROM base)")
+        parts.append("SELECT n, constraint_id, hits FROM counted")
+    if unique:
+        keys = sorted({col for c in unique for col in c.columns})
+        structs = []
+        for c in unique:
+            complete = " AND ".join(f"`{col}` IS NOT NULL" for col in c.columns) or "true"
+            fields = ", ".join(
+                f"'k_{k}', " + (f"`{k}`" if k in c.columns else f"CAST(NULL AS {types[k]})") for k in keys)
+            structs.append(f"named_struct('constraint_id', {c.constraint_id}L, '_complete', ({complete}), {fields})")
+        kcols = ", ".join(f"k_{k}" for k in keys)
+        ctes.append(f"keyed AS (SELECT inline(array({', '.join(structs)})) FROM {view})")
+        ctes.append(f"per_tuple AS (SELECT constraint_id, _complete, {kcols}, count(1) AS _k FROM keyed "
+                    f"GROUP BY constraint_id, _complete, {kcols})")
+        ctes.append("uniq AS (SELECT constraint_id, sum(_k) AS n, "
+                    "sum(CASE WHEN _complete AND _k = 1 THEN 1 ELSE 0 END) AS hits "
+                    "FROM per_tuple GROUP BY constraint_id)")
+        ids = ", ".join(f"({c.constraint_id}L)" for c in unique)
+        parts.append(f"SELECT coalesce(u.n, 0) AS n, i.constraint_id, u.hits FROM (VALUES {ids}) AS i(constraint_id) "
+                     "LEFT JOIN uniq u ON u.constraint_id = i.constraint_id")
+    ctes.append("metric_rows AS (" + " UNION ALL ".join(parts) + ")")
+
+    def case(attr, render):
+        whens = " ".join(f"WHEN {c.constraint_id} THEN {render(getattr(c, attr))}" for c in constraints)
+        return f"CASE constraint_id {whens} END"
+
+    value = ("CASE WHEN metric = 'size' THEN CAST(n AS DOUBLE) "
+             "WHEN n > 0 THEN CAST(coalesce(hits, 0) AS DOUBLE) / n END")
+    attrs = (f"{case('check_name', _sql_string)} AS check_name, {case('level', _sql_string)} AS level, "
+             f"{case('metric', _sql_string)} AS metric, {case('lower', _sql_double)} AS lower, "
+             f"{case('upper', _sql_double)} AS upper")
+    status = ("CASE WHEN value IS NOT NULL AND (lower IS NULL OR value >= lower) "
+              "AND (upper IS NULL OR value <= upper) THEN 'success' ELSE 'failure' END")
+    return (f"WITH {', '.join(ctes)}, "
+            f"described AS (SELECT CAST(n AS BIGINT) AS n, constraint_id, hits, {attrs} FROM metric_rows), "
+            f"valued AS (SELECT *, {value} AS value FROM described) "
+            f"SELECT CAST(constraint_id AS BIGINT) AS constraint_id, check_name, level, metric, n, value, "
+            f"{status} AS status FROM valued")

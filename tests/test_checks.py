@@ -58,3 +58,18 @@ def test_grouped_metrics_by_type(spark):
     assert res[("car", 3)] == 0.0 and res[("bike", 3)] == 1.0 and res[(None, 3)] == 1.0
     assert res[(None, 1)] == 1.0
     assert not any(isinstance(v, float) and math.isnan(v) for v in res.values())
+
+
+def test_sql_form_equals_dataframe_form(spark, odd):
+    import os
+    from assayer.operators.checks import constraints_from_specs, verify_sql
+    from tests.conftest import spark_rows
+    suite = constraints_from_specs(spark.read.parquet(os.path.join(odd, "check_specs.parquet")))
+    types = {"id": "INT", "timestamp": "TIMESTAMP", "value": "DOUBLE", "type": "STRING"}
+    data = spark.read.parquet(os.path.join(odd, "landed_readings.parquet")).select("id", "timestamp", "value", "type")
+    cols = ["constraint_id", "check_name", "level", "metric", "n", "value", "status"]
+    for df in (data, data.limit(0), spark.createDataFrame([(0, None, float("nan"), "it's")], SCHEMA)):
+        df.createOrReplaceTempView("checked_rows")
+        got = sorted(spark_rows(spark.sql(verify_sql(suite, "checked_rows", types)), cols))
+        want = sorted(spark_rows(verify(df, suite), cols))
+        assert got == want
