@@ -119,10 +119,10 @@ def replay_after_failed_write(spark: SparkSession, folder: str) -> DataFrame:
 
     try:
         _run(spark, s, after_write=fail_once)
-    except Exception as e:
+    except Exception:
+        # The stream stops with the injected failure; anything else is real.
         if not failed:
             raise
-        del e
     _run(spark, s)
     return cleansed_table(spark, s)
 
