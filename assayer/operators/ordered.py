@@ -111,6 +111,18 @@ def gap_sessions(df: DataFrame, group: Sequence[str], ts: str, gap_s: float,
         F.sum("readings").cast("bigint").alias("readings")).drop("_sid")
 
 
+def _join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys where null equals null, keeping one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        e = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = e if cond is None else cond & e
+    out = left.join(r, cond, how)
+    return out if how == "left_semi" else out.drop(*[f"_r_{k}" for k in keys])
+
+
 def lower_quantile_micros(df: DataFrame, group: Sequence[str], micros: str,
                           p: float = 0.5, coarse: int = 1_000_000,
                           hist: DataFrame | None = None) -> DataFrame:
@@ -118,7 +130,8 @@ def lower_quantile_micros(df: DataFrame, group: Sequence[str], micros: str,
 
     Two passes of histogram refinement: counts per coarse bin locate the bin
     holding the target rank, then exact counts inside that bin alone locate
-    the value.  No group's values are ever gathered in one place.  A caller
+    the value.  No group's values are ever gathered in one place; a null
+    group value is a group of its own.  A caller
     that already has the coarse counts (``group``, ``_bin``, ``_c``) passes
     them as ``hist`` to save a pass.
     """
@@ -134,9 +147,9 @@ def lower_quantile_micros(df: DataFrame, group: Sequence[str], micros: str,
     hist = hist.withColumn("_rank", F.greatest(F.col("_rank"), F.lit(1)))
     target = hist.filter((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank"))) \
         .select(*g, "_bin", (F.col("_cum") - F.col("_c")).alias("_before"), "_rank")
-    inside = binned.join(target, [*g, "_bin"], "left_semi").groupBy(*g, "_bin", "_v").agg(
+    inside = _join_same(binned, target, [*g, "_bin"], "left_semi").groupBy(*g, "_bin", "_v").agg(
         F.count(F.lit(1)).alias("_c"))
-    inside = inside.join(target, [*g, "_bin"])
+    inside = _join_same(inside, target, [*g, "_bin"], "inner")
     wi = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(wi))
     return inside.filter((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank"))) \

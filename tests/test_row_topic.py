@@ -166,3 +166,11 @@ def test_results_do_not_depend_on_partition_count(spark, odd, partitions):
             assert_same(job(spark, odd), con, sql)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_exact_quantile_with_null_group(spark):
+    from assayer.operators.ordered import lower_quantile_micros
+    rows = [("a", v) for v in (5, 1, 3, 2_000_000, 4)] + [(None, v) for v in (7, 3_500_000, 9, 1)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: r.quantile_micros for r in lower_quantile_micros(df, ["g"], "v", 0.5).collect()}
+    assert got == {"a": 4, None: 7}
