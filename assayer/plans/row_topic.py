@@ -349,16 +349,23 @@ def rule_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
     return code_counts(reading_outcomes(_records(spark, folder)))
 
 
-def code_counts(outcomes: DataFrame) -> DataFrame:
-    """Counts per code from records annotated with ``malformed``, ``violations``, ``valid``."""
+CODE_NAMES = ("rows", "valid", "invalid", MALFORMED, *RULE_CODES)
+
+
+def code_count_aggs() -> list:
+    """One count per code, over records annotated with ``malformed``, ``violations``, ``valid``."""
     aggs = [F.count_if(~F.col("malformed")).alias("rows"),
             F.count_if(F.coalesce(F.col("valid"), F.lit(False))).alias("valid"),
             F.count_if(~F.col("malformed") & ~F.coalesce(F.col("valid"), F.lit(True))).alias("invalid"),
             F.count_if(F.col("malformed")).alias(MALFORMED)]
-    aggs += [F.count_if(F.coalesce(F.array_contains("violations", c), F.lit(False))).alias(c)
-             for c in RULE_CODES]
-    names = ["rows", "valid", "invalid", MALFORMED, *RULE_CODES]
-    stats = outcomes.agg(*aggs)
+    return aggs + [F.count_if(F.coalesce(F.array_contains("violations", c), F.lit(False))).alias(c)
+                   for c in RULE_CODES]
+
+
+def code_counts(outcomes: DataFrame) -> DataFrame:
+    """Counts per code from records annotated with ``malformed``, ``violations``, ``valid``."""
+    names = list(CODE_NAMES)
+    stats = outcomes.agg(*code_count_aggs())
     return stats.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("code"), F.col(f"`{n}`").cast("bigint").alias("count")) for n in names])))
 

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from assayer.functions.messages import READING_FIELDS
 from assayer.operators import checks
 from assayer.operators.landed import READING_COLUMNS
-from assayer.operators.readings import MALFORMED, reading_outcomes, row_validation
-from assayer.plans.row_topic import RULE_CODES
+from assayer.operators.readings import reading_outcomes, row_validation
+from assayer.plans.row_topic import CODE_NAMES, code_count_aggs
 from assayer.session import scratch_path
 from assayer.sources.tables import read_table
 from assayer.sources.topic import read_topic, stream_path
@@ -185,16 +185,9 @@ def stream_violation_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals of valid, invalid and malformed records and each rule code."""
     stream = read_topic(spark, None, ROW_TOPIC_NAME, archive=_archive(folder, "reading_records"))
     outcomes = reading_outcomes(stream)
-    names = ["rows", "valid", "invalid", MALFORMED, *RULE_CODES]
-    aggs = [F.count_if(~F.col("malformed")).alias("rows"),
-            F.count_if(F.coalesce(F.col("valid"), F.lit(False))).alias("valid"),
-            F.count_if(~F.col("malformed") & ~F.coalesce(F.col("valid"), F.lit(True))).alias("invalid"),
-            F.count_if(F.col("malformed")).alias(MALFORMED)]
-    aggs += [F.count_if(F.coalesce(F.array_contains("violations", c), F.lit(False))).alias(c)
-             for c in RULE_CODES]
     root = scratch_path(spark, "violation_totals")
-    q = start_running_totals(outcomes, names, aggs, f"{root}/totals", f"{root}/checkpoint",
-                             available_now=True)
+    q = start_running_totals(outcomes, list(CODE_NAMES), code_count_aggs(), f"{root}/totals",
+                             f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/totals")
 

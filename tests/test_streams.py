@@ -251,22 +251,15 @@ def test_job_log_feeds_the_log_reports(spark, small):
 
 
 def test_violation_totals_across_batches(spark, small):
-    from assayer.operators.readings import MALFORMED, reading_outcomes
-    from assayer.plans.row_topic import RULE_CODES
+    from assayer.operators.readings import reading_outcomes
+    from assayer.plans.row_topic import CODE_NAMES, code_count_aggs
     from assayer.sources.topic import read_topic
     from assayer.streaming.state import start_running_totals
     root = tempfile.mkdtemp(prefix="totals-")
     read_table(spark, small, "reading_records").repartitionByRange(3, "partition", "offset") \
         .write.parquet(os.path.join(root, "topic"))
     stream = read_topic(spark, None, "t", archive=os.path.join(root, "topic"), max_files_per_trigger=1)
-    names = ["rows", "valid", "invalid", MALFORMED, *RULE_CODES]
-    aggs = [F.count_if(~F.col("malformed")).alias("rows"),
-            F.count_if(F.coalesce(F.col("valid"), F.lit(False))).alias("valid"),
-            F.count_if(~F.col("malformed") & ~F.coalesce(F.col("valid"), F.lit(True))).alias("invalid"),
-            F.count_if(F.col("malformed")).alias(MALFORMED)]
-    aggs += [F.count_if(F.coalesce(F.array_contains("violations", c), F.lit(False))).alias(c)
-             for c in RULE_CODES]
-    q = start_running_totals(reading_outcomes(stream), names, aggs, os.path.join(root, "out"),
+    q = start_running_totals(reading_outcomes(stream), list(CODE_NAMES), code_count_aggs(), os.path.join(root, "out"),
                              os.path.join(root, "ck"), available_now=True)
     q.awaitTermination()
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
