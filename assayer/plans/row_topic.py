@@ -256,6 +256,15 @@ SELECT date_trunc('hour', broker_time) AS hour, count(*) AS records, count(*) FI
 FROM ({ROW_CHECKS_SQL}) GROUP BY 1
 """
 
+PRODUCER_TIME_DRIFT_SQL = f"""
+WITH c AS (SELECT producer, (epoch_us(broker_time) - epoch_us(timestamp)) / 1e6 AS d,
+                  epoch_us(broker_time) / 1e6 AS bt
+           FROM ({CLEANSED_SQL}) WHERE producer IS NOT NULL)
+SELECT producer, count(*) AS readings, min(d) AS min_delay_s, max(d) AS max_delay_s, avg(d) AS mean_delay_s,
+       regr_slope(d, bt) * 3600.0 AS drift_s_per_hour
+FROM c GROUP BY producer
+"""
+
 CONSTRAINT_RESULTS_SQL_SOURCE = f"SELECT id, timestamp, value, type FROM ({CLEANSED_SQL})"
 
 
@@ -548,6 +557,22 @@ def violations_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return o.groupBy(utc_floor(F.col("broker_time"), 3600).alias("hour")).agg(*aggs)
 
 
+def producer_time_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer: delay from event to broker and its trend, to flag drifting clocks.
+
+    ``drift_s_per_hour`` is the least-squares slope of the delay over broker
+    time; a producer whose clock runs slow or fast shows a steady slope.
+    One aggregation, combined map-side.
+    """
+    c = _cleansed(spark, folder).filter(F.col("producer").isNotNull())
+    delay = _delay_micros() / F.lit(1e6)
+    at = F.unix_micros("broker_time") / F.lit(1e6)
+    return c.groupBy("producer").agg(
+        F.count(F.lit(1)).alias("readings"), F.min(delay).alias("min_delay_s"),
+        F.max(delay).alias("max_delay_s"), F.avg(delay).alias("mean_delay_s"),
+        (F.regr_slope(delay, at) * F.lit(3600.0)).alias("drift_s_per_hour"))
+
+
 HISTOGRAM_BINS = ("null", "nan", "lt0", "b0", "b1", "b2", "b3", "b4", "b5", "b6", "b7", "b8", "b9", "ge1")
 
 

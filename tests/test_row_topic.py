@@ -32,6 +32,7 @@ CASES = [
     (rt.arrival_delay_stats, rt.ARRIVAL_DELAY_STATS_SQL, None),
     (rt.value_histogram, rt.VALUE_HISTOGRAM_SQL, None),
     (rt.violations_by_hour, rt.VIOLATIONS_BY_HOUR_SQL, None),
+    (rt.producer_time_drift, rt.PRODUCER_TIME_DRIFT_SQL, None),
     (rt.constraint_results, rt.CONSTRAINT_RESULTS_SQL, None),
 ]
 
