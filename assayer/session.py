@@ -59,7 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job state")
     root = tempfile.mkdtemp(prefix="assayer-state-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
