@@ -4,14 +4,16 @@ Documents are dealt into blocks by a hash of their id.  A task holds one block
 at a time: all its texts in one byte array, with words, hashes and windows as
 further arrays.  What blocks send each other travels as compressed arrays in
 binary columns, a row for each pair of sender and receiver, which costs Spark
-little per value.  The number of blocks follows ``spark.sql.shuffle.partitions``,
-so a cluster sized for its data keeps blocks of a few megabytes.
+little per value and makes about as many rows as a shuffle has segments.  The
+number of blocks follows ``spark.sql.shuffle.partitions``, so a cluster sized for
+its data keeps blocks of a few megabytes.  Receivers are whole partitions, whose
+arrays come in parts that are worked on one at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCKS_PER_PARTITION = 4
+PARTS = 4  # of what a receiver gets
 
 # Random 64-bit values per byte and an odd multiplier for polynomial hashes.
 _BYTES = np.frombuffer(hashlib.shake_256(b"byte values").digest(256 * 8), "<u8").copy()
@@ -33,8 +36,12 @@ SPACE_BREAKS = np.ones(256, bool)
 SPACE_BREAKS[[0x20, *range(0x09, 0x0E)]] = False
 
 
+def bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def block_count(spark: SparkSession) -> int:
-    return BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return BLOCKS_PER_PARTITION * bucket_count(spark)
 
 
 def block_of(key: Column, blocks: int) -> Column:
@@ -72,6 +79,16 @@ def text_arrays(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about ``most`` bytes of text."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // most)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray,
                in_word: np.ndarray = SPACE_BREAKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the number of words before each text."""
@@ -156,7 +173,8 @@ def senders(group: pa.Table, column: str, width: int) -> np.ndarray:
 def packed_rows(rows: list[tuple], schema: str) -> pa.Table:
     """Rows of whole numbers and packed arrays as a table of the given schema."""
     fields = [field.split() for field in schema.split(",")]
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(),
+             "array<binary>": pa.list_(pa.binary())}
     columns = list(zip(*rows, strict=True)) or [()] * len(fields)
     return pa.table({name: pa.array(column, kinds[kind])
                      for (name, kind), column in zip(fields, columns, strict=True)})
@@ -170,6 +188,23 @@ def by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(receiver), places
 
 
+def in_parts(keys: np.ndarray, buckets: int, *packers: Callable[[np.ndarray], bytes]) -> Iterator[tuple]:
+    """Each bucket that has keys, and for each packer the bucket's parts.
+
+    Equal keys come to the same part; a packer gets the places of a part's keys.
+    """
+    nowhere = np.zeros(0, np.int64)
+    parts = dict(by_receiver(keys % np.uint64(buckets * PARTS)))
+    for bucket in sorted({part // PARTS for part in parts}):
+        own = [parts.get(bucket * PARTS + i, nowhere) for i in range(PARTS)]
+        yield bucket, *([packer(at) for at in own] for packer in packers)
+
+
+def part_of(group: pa.Table, part: int, *columns: str) -> pa.Table:
+    return pa.table({"block": group["block"]}
+                    | {name: pc.list_element(group[name], part) for name in columns})
+
+
 def runs_of(owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last index of each run of consecutive places of one owner."""
     breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)) + 1

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.blocks import (
-    block_count, by_receiver, byte_groups, covered, group_steps, has_earlier_copy, in_blocks,
-    mixed, one_per_id, pack, packed_rows, prefix_hash, runs_of, seen_earlier, senders,
-    sliding_min, span_hash, stretches, take_spans, text_arrays, unpack, unpacked, window_hash)
+    PARTS, block_count, bucket_count, by_receiver, byte_groups, covered, group_steps,
+    has_earlier_copy, in_blocks, in_parts, mixed, one_per_id, pack, packed_rows, part_of,
+    prefix_hash, runs_of, seen_earlier, senders, sliding_min, span_hash, stretches, take_spans,
+    text_arrays, unpack, unpacked, window_hash)
 
 WIDTH = 100
 
@@ -32,7 +33,7 @@ MODULUS = 57
 
 _NAMES = "bucket int, block int, names binary"
 _REPEATED = "block int, names binary"
-_STRETCHES = "bucket int, block int, stretches binary, text binary"
+_STRETCHES = "bucket int, block int, stretches array<binary>, text array<binary>"
 _RUNS = "block int, runs binary"
 _KEPT = "doc_id long, text binary, n_bytes long, n_removed long, n_spans long"
 
@@ -56,17 +57,19 @@ def remove_repeated_bytes(documents: DataFrame, width: int = WIDTH) -> DataFrame
     """
     if width < MODULUS + 15:
         raise ValueError(f"width must be at least {MODULUS + 15}")
-    blocks = block_count(documents.sparkSession)
-    texts = in_blocks(documents, blocks)
+    buckets = bucket_count(documents.sparkSession)
+    texts = in_blocks(documents, block_count(documents.sparkSession))
 
     def name(group: pa.Table) -> pa.Table:
-        return _name(group, width, blocks)
+        return _name(group, width, buckets)
 
     def send(group: pa.Table, names: pa.Table) -> pa.Table:
-        return _send(group, names, width, blocks)
+        return _send(group, names, width, buckets)
 
     def repeats(group: pa.Table) -> pa.Table:
-        return _repeats(group, width)
+        found = [_repeats(part_of(group, i, "stretches", "text"), width) for i in range(PARTS)]
+        runs, sender = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
+        return packed_rows([(block, pack(runs[:, at])) for block, at in by_receiver(sender)], _RUNS)
 
     names = (texts.groupBy("block").applyInArrow(name, _NAMES)
              .groupBy("bucket").applyInArrow(_repeated_names, _REPEATED))
@@ -135,13 +138,13 @@ def _send(group: pa.Table, names: pa.Table, width: int, buckets: int) -> pa.Tabl
     known = has_earlier_copy(span_hash(prefix_hash(data), first, first + sizes), sizes,
                              groups[first], groups[first + sizes - 8], first)
     sent = np.stack([ids[owner[first]], first - offsets[owner[first]], sizes, np.where(known, 0, sizes)])
-    return packed_rows([
-        (bucket, block, pack(sent[:, at]), pack(take_spans(data, first[at], sent[3, at])))
-        for bucket, at in by_receiver(least[first] % np.uint64(buckets))], _STRETCHES)
+    parts = in_parts(least[first], buckets, lambda at: pack(sent[:, at]),
+                     lambda at: pack(take_spans(data, first[at], sent[3, at])))
+    return packed_rows([(bucket, block, *blobs) for bucket, *blobs in parts], _STRETCHES)
 
 
-def _repeats(group: pa.Table, width: int) -> pa.Table:
-    """For each sender, the runs of bytes whose strings also start earlier."""
+def _repeats(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of bytes whose strings also start earlier, and their senders."""
     docs, firsts, lengths, sizes = unpacked(group["stretches"], "<i8", 4)
     data = unpacked(group["text"], "u1")
     rank = np.empty(len(docs), np.int64)
@@ -157,8 +160,7 @@ def _repeats(group: pa.Table, width: int) -> pa.Table:
     source = np.append(owner[first], known)
     runs = np.stack([docs[source], firsts[source] + np.append(place[first], 0 * known),
                      firsts[source] + np.append(place[last] + width, lengths[known])])
-    sender = senders(group, "stretches", 4)[source]
-    return packed_rows([(block, pack(runs[:, at])) for block, at in by_receiver(sender)], _RUNS)
+    return runs, senders(group, "stretches", 4)[source]
 
 
 def _cut(texts: pa.Table, found: pa.Table) -> pa.Table:

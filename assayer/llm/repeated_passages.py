@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.blocks import (
-    block_count, by_receiver, covered, has_earlier_copy, in_blocks, mixed, one_per_id, pack,
-    packed_rows, prefix_hash, runs_of, seen_earlier, senders, sliding_min, span_hash,
-    stretches, take_spans, text_arrays, unpacked, word_spans)
+    PARTS, block_count, bucket_count, by_receiver, covered, has_earlier_copy, in_blocks,
+    in_parts, mixed, one_per_id, pack, packed_rows, part_of, prefix_hash, runs_of, seen_earlier,
+    senders, sliding_min, span_hash, stretches, take_spans, text_arrays, unpacked, word_spans)
 
 WINDOW_WORDS = 13
 GROUP_WORDS = 3  # words hashed together when a minimiser is chosen
 
 # Stretches: doc_id, first word, words and bytes of each.  Runs: doc_id, first word, end.
-_STRETCHES = "bucket int, block int, stretches binary, text binary"
+_STRETCHES = "bucket int, block int, stretches array<binary>, text array<binary>"
 _RUNS = "block int, runs binary"
 _KEPT = "doc_id long, text string, n_words long, n_removed long"
 
@@ -42,14 +42,16 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) ->
     has no words; rows without an id are left out, and of rows that share an id
     the one with the greatest text counts.
     """
-    blocks = block_count(documents.sparkSession)
-    texts = in_blocks(documents, blocks)
+    buckets = bucket_count(documents.sparkSession)
+    texts = in_blocks(documents, block_count(documents.sparkSession))
 
     def send(group: pa.Table) -> pa.Table:
-        return _send(group, width, blocks)
+        return _send(group, width, buckets)
 
     def repeats(group: pa.Table) -> pa.Table:
-        return _repeats(group, width)
+        found = [_repeats(part_of(group, i, "stretches", "text"), width) for i in range(PARTS)]
+        runs, sender = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
+        return packed_rows([(block, pack(runs[:, at])) for block, at in by_receiver(sender)], _RUNS)
 
     found = (texts.groupBy("block").applyInArrow(send, _STRETCHES)
              .groupBy("bucket").applyInArrow(repeats, _RUNS))
@@ -84,13 +86,13 @@ def _send(group: pa.Table, width: int, buckets: int) -> pa.Table:
                               words[first], words[last], docs)
     sizes = np.where(known, 0, ends[last] - starts[first])
     sent = np.stack([docs, first - before[owner[first]], lengths, sizes])
-    return packed_rows([
-        (bucket, block, pack(sent[:, at]), pack(take_spans(data, starts[first[at]], sizes[at])))
-        for bucket, at in by_receiver(least[first] % np.uint64(buckets))], _STRETCHES)
+    parts = in_parts(least[first], buckets, lambda at: pack(sent[:, at]),
+                     lambda at: pack(take_spans(data, starts[first[at]], sizes[at])))
+    return packed_rows([(bucket, block, *blobs) for bucket, *blobs in parts], _STRETCHES)
 
 
-def _repeats(group: pa.Table, width: int) -> pa.Table:
-    """For each sender, the runs of words whose windows an earlier document has."""
+def _repeats(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of words whose windows an earlier document has, and their senders."""
     docs, firsts, lengths, sizes = unpacked(group["stretches"], "<i8", 4)
     data = unpacked(group["text"], "u1")
     starts, ends, before = word_spans(data, np.append(0, np.cumsum(sizes)))
@@ -105,8 +107,7 @@ def _repeats(group: pa.Table, width: int) -> pa.Table:
     source = np.append(owner[first], known)
     runs = np.stack([docs[source], firsts[source] + np.append(place[first], 0 * known),
                      firsts[source] + np.append(place[last] + width, lengths[known])])
-    sender = senders(group, "stretches", 4)[source]
-    return packed_rows([(block, pack(runs[:, at])) for block, at in by_receiver(sender)], _RUNS)
+    return runs, senders(group, "stretches", 4)[source]
 
 
 def _cut(texts: pa.Table, found: pa.Table) -> pa.Table:
