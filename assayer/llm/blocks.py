@@ -182,6 +182,8 @@ def packed_rows(rows: list[tuple], schema: str) -> pa.Table:
 
 def by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each receiver that occurs, with the places of its values in their order."""
+    if not len(receivers):
+        return
     order = np.argsort(receivers, kind="stable")
     found, first = np.unique(receivers[order], return_index=True)
     for receiver, places in zip(found, np.split(order, first[1:]), strict=True):

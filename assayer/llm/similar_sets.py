@@ -1,9 +1,9 @@
 """Group texts whose sets of shingles overlap, by shared MinHash keys and exact checks.
 
 Texts with the same set are one from the start.  The others meet where a key of
-theirs is equal.  There each is compared with one text only, so that a group of
-any size costs as many comparisons as it has members; those that this leaves
-apart meet again around another text, until a turn joins nothing more.
+theirs is equal.  There each is compared with the first text only, so that a group
+of any size costs as many comparisons as it has members.  Those that this leaves
+apart meet again around the next few texts, until a turn joins nothing more.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from assayer.llm.components import connected_components
 from assayer.session import scratch_path
 
 PERCENT = 75  # least size of the overlap, of the united sets
+CENTRES = 8  # texts that the others are compared with in a later turn
 
 # The shingles' hashes of all texts, and the number of shingles before each text.
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -129,16 +130,22 @@ def _pairing(turn: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _pair(group: pa.Table, turn: int, percent: int) -> pa.Table:
-    """Items that share a key, each with one of them, another one every turn."""
+    """Items that share a key, each with the first of them, in later turns with the next few."""
     items, sizes, joined = unpacked(group["items"], "<i8", 3)
     keys = unpacked(group["keys"], "<u4")
     order = np.lexsort((items, keys))
     first = np.flatnonzero(np.append(True, np.diff(keys[order].astype(np.int64)) != 0))
     lengths = np.diff(np.append(first, len(order)))
-    centre = np.repeat(order[first + turn % lengths], lengths)
-    worth = ((joined[centre] != joined[order])
-             & (100 * np.minimum(sizes[centre], sizes[order]) >= percent * np.maximum(sizes[centre], sizes[order])))
-    one, two = items[centre[worth]], items[order[worth]]
+    owner = np.repeat(np.arange(len(first)), lengths)
+    one, two = [], []
+    for nth in range(1) if not turn else range(1 + CENTRES * (turn - 1), 1 + CENTRES * turn):
+        member = np.flatnonzero(lengths[owner] > nth)
+        centre, other = order[first[owner[member]] + nth], order[member]
+        worth = ((joined[centre] != joined[other])
+                 & (100 * np.minimum(sizes[centre], sizes[other]) >= percent * np.maximum(sizes[centre], sizes[other])))
+        one.append(items[centre[worth]])
+        two.append(items[other[worth]])
+    one, two = np.concatenate(one), np.concatenate(two)
     pairs = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)]), axis=1)
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
