@@ -26,6 +26,9 @@ EPOCH_MIN_SECONDS = -62135596800
 EPOCH_MAX_SECONDS = 253402300799
 
 
+_NUMBER_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
+
+
 def decode_payload(value: Column) -> Column:
     """Message bytes as UTF-8 text; null where the bytes are null or not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
@@ -56,15 +59,28 @@ def parse_json(payload: Column, schema: str, raw: bool = False,
 
     With ``raw=True`` every field of ``schema`` is read as text instead: a
     string gives its content, any other JSON value its JSON text.
+
+    The text must be one strict JSON object and nothing else.  The JSON reader
+    ignores what follows the first object, so the text is read as a field of an
+    object that a closing field must complete.
     """
+    parts = [part.strip() for part in schema.split(",") if CORRUPT not in part]
+    names = [part.split()[0].strip("`") for part in parts]
     if raw:
-        names = [part.strip().split()[0].strip("`") for part in schema.split(",")]
-        schema = text_schema(names)
-    elif CORRUPT not in schema:
-        schema = typed_schema(schema)
-    opts = {"timeZone": "UTC"}
+        parts = [f"`{name}` string" for name in names]
+    opts = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     opts.update(options or {})
-    return F.from_json(payload, schema, opts)
+    whole = F.from_json(F.concat(F.lit('{"message":'), payload, F.lit(',"complete":true}')),
+                        f"message struct<{', '.join(parts)}>, complete boolean, {CORRUPT} string", opts)
+
+    def message(read: Column) -> Column:
+        own = read.getField("message")
+        fine = read.getField(CORRUPT).isNull() & read.getField("complete") & own.isNotNull()
+        return F.struct(*[own.getField(name).alias(name) for name in names],
+                        F.when(~F.coalesce(fine, F.lit(False)), F.lit("")).alias(CORRUPT))
+
+    # Through a lambda, so that the parse stands in the plan once.
+    return F.get(F.transform(F.array(whole), message), F.lit(0))
 
 
 def flatten_struct(df, column: str, keep=()):
@@ -80,13 +96,20 @@ def flatten_struct(df, column: str, keep=()):
 def is_malformed(parsed: Column) -> Column:
     """True where parsed text was not one readable JSON object.
 
-    Null, empty and blank text parse to a null struct; truncated text,
-    arrays, scalars and fields that do not fit the schema set the corrupt
-    record.
+    Null, empty, blank and truncated text, arrays, scalars, anything after the
+    object and fields that do not fit the schema set the corrupt record.
     """
     return parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
 
 
+def to_number(text: Column) -> Column:
+    """Numeric text as a double: decimal digits with sign and exponent, NaN or Infinity.
+
+    Other forms that the JVM reads as numbers, such as ``1f`` or ``0x1p3``, give null.
+    """
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+
+
 def from_epoch(seconds: Column) -> Column:
     """Epoch seconds (a double) as a timestamp rounded to the microsecond.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, IntegerType, NumericType, StringType,
                                TimestampNTZType, TimestampType)
 
-from assayer.functions.messages import from_epoch
+from assayer.functions.messages import EPOCH_MIN_SECONDS, from_epoch, to_number
 
 VIOLATIONS = "violations"
 VALID = "valid"
@@ -148,10 +148,11 @@ class TimestampRule(Rule):
             text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
             return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyy-MM-dd HH:mm:ss.SSSSSSX")
         if self.mask is None:
-            return from_epoch(c.try_cast("double"))
+            return from_epoch(to_number(c) if isinstance(dtype, StringType) else c.try_cast("double"))
         text = c.cast("string")
         parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(self.mask + "X"))
-        return F.when(text.rlike(mask_regex(self.mask)), parsed)
+        # Years run from 1 to 9999, as for epoch seconds.
+        return F.when(text.rlike(mask_regex(self.mask)) & (F.unix_seconds(parsed) >= EPOCH_MIN_SECONDS), parsed)
 
 
 @dataclass(frozen=True)
@@ -211,7 +212,8 @@ def validate(df: DataFrame, schema: RowSchema) -> Validation:
     violations = F.array_compact(F.array(*[r.violation(dtypes[r.column]) for r in schema.rules]))
     casts = {r.column: r.converted(F.col(r.column), dtypes[r.column]) for r in schema.rules}
     for name, target in schema.types.items():
-        casts[name] = F.col(name).try_cast(target)
+        as_number = target == "double" and isinstance(dtypes.get(name), StringType)
+        casts[name] = to_number(F.col(name)) if as_number else F.col(name).try_cast(target)
     return Validation(df, schema, passes, violations, casts)
 
 

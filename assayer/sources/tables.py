@@ -20,16 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than cores.
+    """Spread a scan before its messages are parsed, if the session asks for it.
 
-    Parsing JSON is CPU-bound; a topic stored in a few large row groups
-    would otherwise be parsed by a few tasks.  A scan with enough splits is
-    returned unchanged, so large inputs are never shuffled for this.
+    Parsing JSON is CPU-bound, and a topic stored in a few large row groups is
+    parsed by a few tasks.  The setting ``spark.assayer.parse.partitions`` names the
+    number of tasks to use instead; without it a scan is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get("spark.assayer.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _quote(name: str) -> str:

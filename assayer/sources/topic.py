@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
+from assayer.sources.tables import path_exists
+
 # Record schema of Spark's Kafka source.
 TOPIC_RECORD_SCHEMA = StructType([
     StructField("key", BinaryType()),
@@ -112,7 +114,8 @@ def write_topic(df: DataFrame, servers: str | None, topic: str = DEFAULT_TOPIC,
     broker addresses they go to Kafka; otherwise they are appended as record
     files to ``archive``, with broker positions assigned here: a partition
     from the key (or the payload for unkeyed messages) and offsets that rise
-    within a partition.
+    within a partition, from the greatest one stored.  One writer at a time may
+    append to an archive; the messages returned are read back from it.
     """
     cols = df.columns
     key = F.col("key").cast("binary") if "key" in cols else F.lit(None).cast("binary")
@@ -123,11 +126,17 @@ def write_topic(df: DataFrame, servers: str | None, topic: str = DEFAULT_TOPIC,
         return msgs.select("key", "value", F.lit(topic).alias("topic"))
     if not archive:
         raise ValueError("give broker addresses or an archive folder for the topic")
+    spark = df.sparkSession
+    last = -1
+    if path_exists(spark, archive):
+        stored = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(archive).agg(F.max("offset")).first()[0]
+        last = last if stored is None else stored
     records = msgs.select(
         "key", "value", F.lit(topic).alias("topic"),
         partition_for(F.col("key"), F.col("value"), partitions).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     records.write.mode("append").parquet(archive)
-    return msgs.select("key", "value", F.lit(topic).alias("topic"))
+    return (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(archive)
+            .where(F.col("offset") > last).select("key", "value", "topic"))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayer.operators.checks import Constraint
 from assayer.operators.landed import READING_COLUMNS
+from assayer.sources.tables import path_exists
 
 
 def _counted(constraints: Sequence[Constraint]) -> list[Constraint]:
@@ -124,10 +125,10 @@ def read_running_metrics(spark, constraints: Sequence[Constraint], totals_path:
     rows = []
     hits = totals.filter(F.col("constraint_id").isNotNull()).select("constraint_id", "hits")
     if _unique(constraints):
-        try:
+        if path_exists(spark, singles_path):
             singles = spark.read.parquet(singles_path).groupBy("constraint_id").agg(
                 F.sum("delta").alias("hits"))
-        except Exception:
+        else:  # no micro-batch has ended yet
             singles = spark.createDataFrame([], "constraint_id bigint, hits bigint")
         hits = hits.unionByName(singles.select("constraint_id", F.col("hits").cast("bigint")))
     for c in constraints:
