@@ -87,17 +87,17 @@ def similar_groups(texts: DataFrame, shingles: Shingles, keys: Keys, percent: in
             .mapInArrow(compare, "a long, b long, linked boolean"), f"compared-{turn}")
         joins = not checked.where("linked").isEmpty()
         compared = checked if compared is None else compared.unionByName(checked)
-        if joins or not turn:
-            components = connected_components(compared.where("linked"))
         if turn and not joins:
             break
         # Only around a text that some did not match can links be missing.
         failed = checked.where("NOT linked").select("a").distinct()
+        # Those that link with the same text need not be compared with each other.
+        nearest = compared.where("linked").groupBy(F.col("b").alias("item")).agg(F.min("a").alias("nearest"))
         around = (checked.join(failed, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("item")).distinct()
-                  .join(components, F.col("item") == F.col("node"), "left")
-                  .select("item", F.coalesce("component", "item").alias("joined")))
+                  .join(nearest, "item", "left").select("item", F.coalesce("nearest", "item").alias("joined")))
         apart = sketches.select("item", "size", "keys").join(around, "item")
         turn += 1
+    components = connected_components(compared.where("linked"))
     return same.join(components, same["leader"] == components["node"], "left").select(
         "item", "size", F.coalesce("component", "leader").alias("leader"))
 
