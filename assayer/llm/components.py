@@ -2,33 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.session import scratch_path
 
+AT_ONCE = 1_000_000  # links that a task joins in memory
+_LINKS = "a long, b long"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of the links (a, b), the smallest node it is connected with.
 
-    Union-find by stars: every turn hangs each node's neighbours on the smallest
-    of them, first the larger neighbours, then the smaller ones, until nothing
-    changes.  Turns grow with the logarithm of the longest path.  Links live in
-    the shared scratch folder; two numbers come back to tell that they settled.
+    Union-find in two layers: a task joins the links that it reads, and between
+    tasks every turn hangs each node's neighbours on the smallest of them, by turns
+    the larger neighbours and the smaller ones, until every node hangs on a
+    smallest one.  Turns grow with the logarithm of the longest path.  Links live
+    in the shared scratch folder; one number comes back to tell that they settled.
     """
     spark = links.sparkSession
     folder = scratch_path(spark, "components")
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    before, turn = None, 0
-    while True:
-        links.distinct().write.parquet(f"{folder}/{turn}")
+    links = links.where("a <> b").select("a", "b")
+    for turn in count():
+        links.mapInArrow(_join_links, _LINKS).write.parquet(f"{folder}/{turn}")
         links = spark.read.parquet(f"{folder}/{turn}")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before, turn = now, turn + 1
-        links = _hang_smaller(_hang_larger(links))
+        roots = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"), F.max("b").alias("other"))
+        below = links.select(F.col("b").alias("node")).distinct()
+        if roots.where("component <> other").isEmpty() and roots.join(below, "node", "left_semi").isEmpty():
+            return roots.select("node", "component").unionByName(below.withColumn("component", F.col("node")))
+        hung = _hang_smaller(links) if turn % 2 else _hang_larger(links)
+        hung.write.parquet(f"{folder}/{turn}-hung")
+        links = spark.read.parquet(f"{folder}/{turn}-hung")
+
+
+def _join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of the links with the smallest that it is connected with by these links."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (parent := above.setdefault(node, node)) != node:
+            above[node] = node = above[parent]
+        return node
+
+    def joined() -> pa.RecordBatch:
+        pairs = [(node, top(node)) for node in above]
+        pairs = [(node, root) for node, root in pairs if node != root]
+        above.clear()
+        return pa.record_batch({"a": pa.array([a for a, _ in pairs], pa.int64()),
+                                "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+        if len(above) > AT_ONCE:
+            yield joined()
+    yield joined()
 
 
 def _hang_larger(links: DataFrame) -> DataFrame:

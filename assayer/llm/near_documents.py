@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.blocks import SPACE_BREAKS, mixed, prefix_hash, span_hash, text_arrays, word_spans
-from assayer.llm.similar_sets import minhashes, similar_groups
+from assayer.llm.similar_sets import similar_groups
 
 SHINGLE_WORDS = 5
 COLLECTION = 10  # pairs of MinHash values in each of the two collections
@@ -39,7 +39,7 @@ def near_documents(documents: DataFrame) -> DataFrame:
     share an id and text are one document.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("item"), "text")
-    return similar_groups(texts, word_shingles, tensored_keys).select(
+    return similar_groups(texts, word_shingles, 4 * COLLECTION, tensored_keys).select(
         F.col("item").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.col("leader").alias("component_id"), (F.col("item") == F.col("leader")).alias("kept"))
 
@@ -59,9 +59,9 @@ def word_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(span_hash(prefix, first, last) + (last - first).astype(np.uint64)), sums
 
 
-def tensored_keys(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+def tensored_keys(values: np.ndarray) -> np.ndarray:
     """A key for each combination of a pair of the first and one of the second collection."""
-    values = mixed(minhashes(hashes, before, 4 * COLLECTION)).reshape(-1, 2, COLLECTION, 2)
+    values = mixed(values).reshape(-1, 2, COLLECTION, 2)
     pairs = mixed(values[..., 0] + mixed(values[..., 1]))
     tables = np.arange(COLLECTION * COLLECTION, dtype=np.uint64).reshape(COLLECTION, COLLECTION)
-    return mixed(pairs[:, 0, :, None] + mixed(pairs[:, 1, None, :] + tables)).reshape(len(values), -1)
+    return mixed(pairs[:, 0, :, None] + mixed(pairs[:, 1, None, :] + tables)).reshape(len(values), tables.size)

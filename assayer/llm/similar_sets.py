@@ -1,9 +1,10 @@
 """Group texts whose sets of shingles overlap, by shared MinHash keys and exact checks.
 
 Texts with the same set are one from the start.  The others meet where a key of
-theirs is equal.  There each is compared with the first text only, so that a group
-of any size costs as many comparisons as it has members.  Those that this leaves
-apart meet again around the next few texts, until a turn joins nothing more.
+theirs is equal.  There each is compared with the first few texts whose MinHash
+values are mostly its own, so that comparisons grow with a group's members, not
+with their pairs.  Groups that this leaves apart meet again around the next few
+texts, until a turn joins nothing more.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from assayer.llm.components import connected_components
 from assayer.session import scratch_path
 
 PERCENT = 75  # least size of the overlap, of the united sets
-CENTRES = 8  # texts that the others are compared with in a later turn
+CENTRES = 8  # texts that the others are compared with in a turn
+# Shares of equal MinHash values.  Texts that are linked by three quarters fall below
+# the first with a probability under 0.001; above the second hardly any are not linked.
+LEAST_ALIKE, SURELY_ALIKE = 0.5, 0.9
 
 # The shingles' hashes of all texts, and the number of shingles before each text.
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-# From those, a row of keys for each text that has shingles.
-Keys = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From the MinHash values of each text that has shingles, a row of keys.
+Keys = Callable[[np.ndarray], np.ndarray]
 
-_SKETCHES = "item long, size long, content binary, keys binary"
-_KEYS = "bucket int, items binary, keys binary"
+_SKETCHES = "item long, size long, content binary, keys binary, marks binary"
+_KEYS = "bucket int, items binary, keys binary, marks binary"
 
 
 def minhashes(hashes: np.ndarray, before: np.ndarray, count: int) -> np.ndarray:
@@ -39,12 +43,12 @@ def minhashes(hashes: np.ndarray, before: np.ndarray, count: int) -> np.ndarray:
     return np.stack([np.minimum.reduceat(hashes * factor, first) for factor in factors], axis=1)
 
 
-def similar_groups(texts: DataFrame, shingles: Shingles, keys: Keys, percent: int = PERCENT) -> DataFrame:
+def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys, percent: int = PERCENT) -> DataFrame:
     """Item, size (of its set) and leader, the smallest item it is linked with.
 
     ``texts`` has item (a whole number) and text.  Two items are linked if their
     sets overlap by ``percent`` of the united set, or through further items; an
-    item without shingles stands alone.
+    item without shingles stands alone.  ``keys`` gets so many MinHash ``values``.
     """
     spark = texts.sparkSession
     buckets, folder = bucket_count(spark), scratch_path(spark, "similar-sets")
@@ -55,7 +59,7 @@ def similar_groups(texts: DataFrame, shingles: Shingles, keys: Keys, percent: in
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield _sketch(batch, shingles, keys)
+            yield _sketch(batch, shingles, values, keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,81 +74,84 @@ def similar_groups(texts: DataFrame, shingles: Shingles, keys: Keys, percent: in
     same = stored(sketches.select("item", "size", "content").join(same, "content", "left")
                   .select("item", "size", F.coalesce("leader", "item").alias("leader")), "same")
     leaders = same.where("item = leader AND size > 0").select("item")
-    apart = sketches.join(leaders, "item", "left_semi").select("item", "size", "keys", F.col("item").alias("joined"))
-    compared, turn = None, 0
+    apart = (sketches.join(leaders, "item", "left_semi")
+             .select("item", "size", "keys", "marks", F.col("item").alias("joined")))
+    compared, components, turn = None, None, 0
     while True:
         pairs = (apart.mapInArrow(send, _KEYS).groupBy("bucket")
-                 .applyInArrow(_pairing(turn, percent), "a long, b long").distinct())
-        if compared is None:
-            pairs = stored(pairs, "pairs")
-            members = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-            known = stored(texts.join(members, "item", "left_semi"), "texts")
-        else:
+                 .applyInArrow(_pairing(turn, values, percent), "a long, b long").distinct())
+        if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, f"pairs-{turn}")
         checked = stored(
-            pairs.join(known.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(known.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
+            pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(compare, "a long, b long, linked boolean"), f"compared-{turn}")
-        joins = not checked.where("linked").isEmpty()
         compared = checked if compared is None else compared.unionByName(checked)
-        if turn and not joins:
+        if turn and checked.where("linked").isEmpty():
             break
+        components = stored(connected_components(compared.where("linked")), f"components-{turn}")
         # Only around a text that some did not match can links be missing.
         failed = checked.where("NOT linked").select("a").distinct()
-        # Those that link with the same text need not be compared with each other.
-        nearest = compared.where("linked").groupBy(F.col("b").alias("item")).agg(F.min("a").alias("nearest"))
-        around = (checked.join(failed, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("item")).distinct()
-                  .join(nearest, "item", "left").select("item", F.coalesce("nearest", "item").alias("joined")))
-        apart = sketches.select("item", "size", "keys").join(around, "item")
+        around = checked.join(failed, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("item")).distinct()
+        apart = (sketches.join(around, "item", "left_semi").join(components, F.col("item") == F.col("node"), "left")
+                 .select("item", "size", "keys", "marks", F.coalesce("component", "item").alias("joined")))
         turn += 1
-    components = connected_components(compared.where("linked"))
     return same.join(components, same["leader"] == components["node"], "left").select(
         "item", "size", F.coalesce("component", "leader").alias("leader"))
 
 
-def _sketch(batch: pa.RecordBatch, shingles: Shingles, keys: Keys) -> pa.RecordBatch:
+def _sketch(batch: pa.RecordBatch, shingles: Shingles, values: int, keys: Keys) -> pa.RecordBatch:
     hashes, before = shingles(batch["text"])
     sets = [np.unique(hashes[a:b]) for a, b in zip(before[:-1], before[1:], strict=True)]
-    rows = iter(keys(hashes, before) if len(hashes) else ())
+    least = minhashes(hashes, before, values) if len(hashes) else np.zeros((0, values), np.uint64)
+    marks, rows = iter(mixed(least).astype(np.uint8)), iter(keys(least))
     return pa.record_batch({
         "item": batch["item"], "size": np.array([len(own) for own in sets]),
         "content": pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
-        "keys": pa.array([next(rows).tobytes() if len(own) else b"" for own in sets], pa.binary())})
+        "keys": pa.array([next(rows).tobytes() if len(own) else b"" for own in sets], pa.binary()),
+        "marks": pa.array([next(marks).tobytes() if len(own) else b"" for own in sets], pa.binary())})
 
 
 def _send(batch: pa.RecordBatch, buckets: int) -> pa.Table:
-    """The keys for each bucket, with item, size and the group it has joined so far."""
+    """The keys for each bucket, with item, size, the group it has joined so far and a byte per MinHash value."""
     if not len(batch):
         return packed_rows([], _KEYS)
     keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), "<u8")
     owner = np.repeat(np.arange(len(batch)), len(keys) // len(batch))
     items = np.stack([batch[name].to_numpy() for name in ("item", "size", "joined")])
-    return packed_rows([(bucket, pack(items[:, owner[at]]), pack((keys[at] // np.uint64(buckets)).astype("<u4")))
+    marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint8).reshape(len(batch), -1)
+    return packed_rows([(bucket, pack(items[:, owner[at]]), pack((keys[at] // np.uint64(buckets)).astype("<u4")),
+                         pack(marks[owner[at]]))
                         for bucket, at in by_receiver(keys % np.uint64(buckets))], _KEYS)
 
 
-def _pairing(turn: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+def _pairing(turn: int, values: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def pair(group: pa.Table) -> pa.Table:
-        return _pair(group, turn, percent)
+        return _pair(group, turn, values, percent)
     return pair
 
 
-def _pair(group: pa.Table, turn: int, percent: int) -> pa.Table:
-    """Items that share a key, each with the first of them, in later turns with the next few."""
+def _pair(group: pa.Table, turn: int, values: int, percent: int) -> pa.Table:
+    """Items that share a key and look alike, each with the first few of them, in later turns with the next few."""
     items, sizes, joined = unpacked(group["items"], "<i8", 3)
-    keys = unpacked(group["keys"], "<u4")
+    keys, marks = unpacked(group["keys"], "<u4"), unpacked(group["marks"], "u1").reshape(-1, values)
     order = np.lexsort((items, keys))
     first = np.flatnonzero(np.append(True, np.diff(keys[order].astype(np.int64)) != 0))
     lengths = np.diff(np.append(first, len(order)))
     owner = np.repeat(np.arange(len(first)), lengths)
-    one, two = [], []
-    for nth in range(1) if not turn else range(1 + CENTRES * (turn - 1), 1 + CENTRES * turn):
-        member = np.flatnonzero(lengths[owner] > nth)
+    place = np.arange(len(order)) - first[owner]
+    one, two, settled = [], [], np.zeros(len(order), bool)
+    for nth in range(CENTRES * turn, CENTRES * (turn + 1)):
+        member = np.flatnonzero((place > nth) & ~settled)
         centre, other = order[first[owner[member]] + nth], order[member]
         worth = ((joined[centre] != joined[other])
                  & (100 * np.minimum(sizes[centre], sizes[other]) >= percent * np.maximum(sizes[centre], sizes[other])))
-        one.append(items[centre[worth]])
-        two.append(items[other[worth]])
+        member, centre, other = member[worth], centre[worth], other[worth]
+        alike = np.count_nonzero(marks[centre] == marks[other], axis=1) / values
+        settled[member[alike >= SURELY_ALIKE]] = True
+        one.append(items[centre[alike >= LEAST_ALIKE]])
+        two.append(items[other[alike >= LEAST_ALIKE]])
     one, two = np.concatenate(one), np.concatenate(two)
     pairs = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)]), axis=1)
     return pa.table({"a": pairs[0], "b": pairs[1]})
