@@ -12,7 +12,8 @@ import pytest
 
 from assayer.session import build_session
 
-TABLES = ("reading_records", "envelope_records", "landed_readings", "batch_log", "check_specs")
+TABLES = ("reading_records", "envelope_records", "landed_readings", "batch_log", "check_specs",
+          "quarantined_items", "recleansed_readings")
 
 
 def data_dir(scale: str) -> str:
