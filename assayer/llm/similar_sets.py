@@ -1,16 +1,17 @@
 """Group texts whose sets of shingles overlap, by shared MinHash keys and exact checks.
 
 Texts with the same set are one from the start.  The others meet where a key of
-theirs is equal.  There each is compared with the first few texts whose MinHash
-values are mostly its own, so that comparisons grow with a group's members, not
-with their pairs.  Groups that this leaves apart meet again around the next few
-texts, until a turn joins nothing more.
+theirs is equal.  There each finds the first few texts whose MinHash values are
+mostly its own.  It is compared with the most alike of them, and with the others
+only if that leaves the two in different groups, so that comparisons grow with a
+group's members, not with their pairs.  Groups that stay apart meet again, and
+look at four times as many texts, until a turn joins nothing more.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +23,29 @@ from assayer.llm.components import connected_components
 from assayer.session import scratch_path
 
 PERCENT = 75  # least size of the overlap, of the united sets
-CENTRES = 8  # texts that the others are compared with in a turn
+PARTNERS = 8  # texts like it that a text finds under a key in the first turn
+MORE_PARTNERS = 4  # times as many in each further turn
 # Shares of equal MinHash values.  Texts that are linked by three quarters fall below
 # the first with a probability under 0.001; above the second hardly any are not linked.
 LEAST_ALIKE, SURELY_ALIKE = 0.5, 0.9
 
+SLICE = 1 << 18  # bytes of text whose shingles are hashed at once, so that they stay in the processor's cache
+
 # The shingles' hashes of all texts, and the number of shingles before each text.
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # From the MinHash values of each text that has shingles, a row of keys.
 Keys = Callable[[np.ndarray], np.ndarray]
 
 _SKETCHES = "item long, size long, content binary, keys binary, marks binary"
+_MET = "a long, b long, alike int"
 _KEYS = "bucket int, items binary, keys binary, marks binary"
 
 
-def minhashes(hashes: np.ndarray, before: np.ndarray, count: int) -> np.ndarray:
-    """``count`` MinHash values of each text that has shingles, a row for each."""
+def minhashes(hashes: np.ndarray, before: np.ndarray, values: int) -> np.ndarray:
+    """So many MinHash values of each text that has shingles, a row for each."""
     first = before[:-1][np.diff(before) > 0]
-    factors = mixed(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    factors = mixed(np.arange(1, values + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     return np.stack([np.minimum.reduceat(hashes * factor, first) for factor in factors], axis=1)
 
 
@@ -58,7 +64,7 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
         return spark.read.parquet(f"{folder}/{name}")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE):
             yield _sketch(batch, shingles, values, keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,52 +75,94 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
         for batch in batches:
             yield _compare(batch, shingles, percent)
 
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        return stored(pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
+                      .join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
+                      .mapInArrow(compare, "a long, b long, linked boolean"), name)
+
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        one, two = (groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")) for side in "ab")
+        return pairs.join(one, "a", "left").join(two, "b", "left").where(
+            "coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
+
     sketches = stored(texts.mapInArrow(sketch, _SKETCHES), "sketches")
     same = sketches.where("size > 0").groupBy("content").agg(F.min("item").alias("leader"))
     same = stored(sketches.select("item", "size", "content").join(same, "content", "left")
                   .select("item", "size", F.coalesce("leader", "item").alias("leader")), "same")
     leaders = same.where("item = leader AND size > 0").select("item")
-    apart = (sketches.join(leaders, "item", "left_semi")
-             .select("item", "size", "keys", "marks", F.col("item").alias("joined")))
-    compared, components, turn = None, None, 0
-    while True:
-        pairs = (apart.mapInArrow(send, _KEYS).groupBy("bucket")
-                 .applyInArrow(_pairing(turn, values, percent), "a long, b long").distinct())
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, f"pairs-{turn}")
-        checked = stored(
-            pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(compare, "a long, b long, linked boolean"), f"compared-{turn}")
-        compared = checked if compared is None else compared.unionByName(checked)
-        if turn and checked.where("linked").isEmpty():
+    meeting = (sketches.join(leaders, "item", "left_semi")
+               .select("item", "size", "keys", "marks", F.col("item").alias("joined")))
+    known = groups = None
+    for turn in count():
+        partners = PARTNERS * MORE_PARTNERS ** turn
+        met = meeting.mapInArrow(send, _KEYS).groupBy("bucket").applyInArrow(_pairing(partners, values, percent), _MET).distinct()
+        if known is not None:
+            met = met.join(known, ["a", "b"], "left_anti")
+        met = stored(met, f"met-{turn}")
+        # The most alike partner first; the others only where that leaves two groups.
+        nearest = met.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a")))["a"].alias("a")).select((-F.col("a")).alias("a"), "b")
+        first = compared(nearest, f"nearest-{turn}")
+        known = first if known is None else known.unionByName(first)
+        groups = stored(connected_components(known.where("linked")), f"joined-{turn}")
+        others = compared(apart(met.join(first, ["a", "b"], "left_anti"), groups), f"others-{turn}")
+        known = known.unionByName(others)
+        if not others.where("linked").isEmpty():
+            groups = stored(connected_components(known.where("linked")), f"groups-{turn}")
+        elif turn and first.where("linked").isEmpty():
             break
-        components = stored(connected_components(compared.where("linked")), f"components-{turn}")
-        # Only around a text that some did not match can links be missing.
-        failed = checked.where("NOT linked").select("a").distinct()
-        around = checked.join(failed, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        apart = (sketches.join(around, "item", "left_semi").join(components, F.col("item") == F.col("node"), "left")
-                 .select("item", "size", "keys", "marks", F.coalesce("component", "item").alias("joined")))
-        turn += 1
-    return same.join(components, same["leader"] == components["node"], "left").select(
+        # Only around a text that one of another group resembles can links be missing.
+        failed = stored(apart(first.unionByName(others).where("NOT linked"), groups), f"failed-{turn}")
+        if failed.isEmpty():
+            break
+        near = met.join(failed.select("a").distinct(), "a", "left_semi")
+        near = near.select(F.col("a").alias("item")).union(near.select("b")).distinct()
+        meeting = (sketches.join(near, "item", "left_semi").join(groups, F.col("item") == F.col("node"), "left")
+                   .select("item", "size", "keys", "marks", F.coalesce("component", "item").alias("joined")))
+    return same.join(groups, same["leader"] == groups["node"], "left").select(
         "item", "size", F.coalesce("component", "leader").alias("leader"))
 
 
+def _distinct(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's set of hashes in order, and the number of members before each text."""
+    hashes = hashes.copy()
+    for a, b in zip(before[:-1], before[1:], strict=True):
+        hashes[a:b].sort()
+    new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+    new[before[:-1][np.diff(before) > 0]] = True
+    return hashes[new], np.append(0, np.cumsum(new))[before]
+
+
 def _sketch(batch: pa.RecordBatch, shingles: Shingles, values: int, keys: Keys) -> pa.RecordBatch:
     hashes, before = shingles(batch["text"])
-    sets = [np.unique(hashes[a:b]) for a, b in zip(before[:-1], before[1:], strict=True)]
-    least = minhashes(hashes, before, values) if len(hashes) else np.zeros((0, values), np.uint64)
-    marks, rows = iter(mixed(least).astype(np.uint8)), iter(keys(least))
+    least = minhashes(hashes, before, values) if len(hashes) else np.zeros((0, values), np.uint32)
+    marks, rows = iter(_marks(least)), iter(keys(least.astype(np.uint64)))
+    members, before = _distinct(hashes, before)
+    # Two sums over a set's members tell it from any other set.
+    sums = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(members + salt), dtype=np.uint64))[before])
+            for salt in (np.uint64(1), np.uint64(2))]
+    sizes = np.diff(before)
     return pa.record_batch({
-        "item": batch["item"], "size": np.array([len(own) for own in sets]),
-        "content": pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
-        "keys": pa.array([next(rows).tobytes() if len(own) else b"" for own in sets], pa.binary()),
-        "marks": pa.array([next(marks).tobytes() if len(own) else b"" for own in sets], pa.binary())})
+        "item": batch["item"], "size": sizes,
+        "content": pa.array([pair.tobytes() for pair in np.stack(sums, axis=1)], pa.binary()),
+        "keys": pa.array([next(rows).tobytes() if size else b"" for size in sizes], pa.binary()),
+        "marks": pa.array([next(marks).tobytes() if size else b"" for size in sizes], pa.binary())})
+
+
+def _marks(least: np.ndarray) -> np.ndarray:
+    """Four bits of each MinHash value, two values in a byte."""
+    bits = (mixed(least.astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
+    return bits[:, ::2] << 4 | bits[:, 1::2]
+
+
+def _alikeness(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Estimated overlap of the sets behind two rows of marks; one in 16 marks is equal by chance."""
+    differ = one ^ two
+    equal = (np.count_nonzero(differ & 15 == 0, axis=1) + np.count_nonzero(differ >> 4 == 0, axis=1)) / (2 * one.shape[1])
+    return (16 * equal - 1) / 15
 
 
 def _send(batch: pa.RecordBatch, buckets: int) -> pa.Table:
-    """The keys for each bucket, with item, size, the group it has joined so far and a byte per MinHash value."""
+    """The keys for each bucket, with item, size, the group it has joined so far and marks of its MinHash values."""
     if not len(batch):
         return packed_rows([], _KEYS)
     keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), "<u8")
@@ -126,42 +174,45 @@ def _send(batch: pa.RecordBatch, buckets: int) -> pa.Table:
                         for bucket, at in by_receiver(keys % np.uint64(buckets))], _KEYS)
 
 
-def _pairing(turn: int, values: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+def _pairing(partners: int, values: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def pair(group: pa.Table) -> pa.Table:
-        return _pair(group, turn, values, percent)
+        return _pair(group, partners, values, percent)
     return pair
 
 
-def _pair(group: pa.Table, turn: int, values: int, percent: int) -> pa.Table:
-    """Items that share a key and look alike, each with the first few of them, in later turns with the next few."""
+def _pair(group: pa.Table, partners: int, values: int, percent: int) -> pa.Table:
+    """Items of different groups that share a key and look alike, each with the first few of its kind."""
     items, sizes, joined = unpacked(group["items"], "<i8", 3)
-    keys, marks = unpacked(group["keys"], "<u4"), unpacked(group["marks"], "u1").reshape(-1, values)
+    keys, marks = unpacked(group["keys"], "<u4"), unpacked(group["marks"], "u1").reshape(-1, values // 2)
     order = np.lexsort((items, keys))
-    first = np.flatnonzero(np.append(True, np.diff(keys[order].astype(np.int64)) != 0))
+    items, sizes, joined, keys, marks = items[order], sizes[order], joined[order], keys[order], marks[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     lengths = np.diff(np.append(first, len(order)))
-    owner = np.repeat(np.arange(len(first)), lengths)
-    place = np.arange(len(order)) - first[owner]
-    one, two, settled = [], [], np.zeros(len(order), bool)
-    for nth in range(CENTRES * turn, CENTRES * (turn + 1)):
-        member = np.flatnonzero((place > nth) & ~settled)
-        centre, other = order[first[owner[member]] + nth], order[member]
-        worth = ((joined[centre] != joined[other])
-                 & (100 * np.minimum(sizes[centre], sizes[other]) >= percent * np.maximum(sizes[centre], sizes[other])))
-        member, centre, other = member[worth], centre[worth], other[worth]
-        alike = np.count_nonzero(marks[centre] == marks[other], axis=1) / values
-        settled[member[alike >= SURELY_ALIKE]] = True
-        one.append(items[centre[alike >= LEAST_ALIKE]])
-        two.append(items[other[alike >= LEAST_ALIKE]])
-    one, two = np.concatenate(one), np.concatenate(two)
-    pairs = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)]), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    mixed_up = np.minimum.reduceat(joined, first) < np.maximum.reduceat(joined, first)
+    start = np.repeat(first, lengths)
+    member, found, pairs = np.flatnonzero(np.repeat(mixed_up, lengths)), np.zeros(len(order), np.int64), []
+    for nth in count():
+        member = member[(start[member] + nth < member) & (found[member] < partners)]
+        if not len(member):
+            break
+        centre = start[member] + nth
+        near = 100 * np.minimum(sizes[centre], sizes[member]) >= percent * np.maximum(sizes[centre], sizes[member])
+        one, two = centre[near], member[near]
+        alike = _alikeness(marks[one], marks[two])
+        found[two[alike >= LEAST_ALIKE]] += 1
+        found[two[alike >= SURELY_ALIKE]] = partners
+        new = (alike >= LEAST_ALIKE) & (joined[one] != joined[two])
+        pairs.append(np.stack([items[one[new]], items[two[new]], (100 * alike[new]).astype(np.int64)]))
+    a, b, alike = np.unique(np.concatenate([np.zeros((3, 0), np.int64), *pairs], axis=1), axis=1)
+    return pa.table({"a": a, "b": b, "alike": alike.astype(np.int32)})
 
 
 def _compare(batch: pa.RecordBatch, shingles: Shingles, percent: int) -> pa.RecordBatch:
-    (one, a), (two, b) = shingles(batch["text_a"]), shingles(batch["text_b"])
+    (one, a), (two, b) = _distinct(*shingles(batch["text_a"])), _distinct(*shingles(batch["text_b"]))
     linked = []
     for i in range(len(batch)):
-        left, right = np.unique(one[a[i]:a[i + 1]]), np.unique(two[b[i]:b[i + 1]])
-        both = len(np.intersect1d(left, right, assume_unique=True))
-        linked.append(100 * both >= percent * (len(left) + len(right) - both))
+        united = np.concatenate([one[a[i]:a[i + 1]], two[b[i]:b[i + 1]]])
+        united.sort()
+        both = np.count_nonzero(united[1:] == united[:-1])
+        linked.append(100 * both >= percent * (len(united) - both))
     return pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_())})
