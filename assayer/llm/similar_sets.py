@@ -103,12 +103,14 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
         nearest = met.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a")))["a"].alias("a")).select((-F.col("a")).alias("a"), "b")
         first = compared(nearest, f"nearest-{turn}")
         known = first if known is None else known.unionByName(first)
-        groups = stored(connected_components(known.where("linked")), f"joined-{turn}")
+        joins = not first.where("linked").isEmpty()
+        if joins or groups is None:
+            groups = stored(connected_components(known.where("linked")), f"joined-{turn}")
         others = compared(apart(met.join(first, ["a", "b"], "left_anti"), groups), f"others-{turn}")
         known = known.unionByName(others)
         if not others.where("linked").isEmpty():
             groups = stored(connected_components(known.where("linked")), f"groups-{turn}")
-        elif turn and first.where("linked").isEmpty():
+        elif turn and not joins:
             break
         # Only around a text that one of another group resembles can links be missing.
         failed = stored(apart(first.unionByName(others).where("NOT linked"), groups), f"failed-{turn}")
