@@ -201,9 +201,10 @@ def _pair(group: pa.Table, partners: int, values: int, percent: int) -> pa.Table
         near = 100 * np.minimum(sizes[centre], sizes[member]) >= percent * np.maximum(sizes[centre], sizes[member])
         one, two = centre[near], member[near]
         alike = _alikeness(marks[one], marks[two])
-        found[two[alike >= LEAST_ALIKE]] += 1
-        found[two[alike >= SURELY_ALIKE]] = partners
+        # Texts of its own group do not count, so that it goes on to the others.
         new = (alike >= LEAST_ALIKE) & (joined[one] != joined[two])
+        found[two[new]] += 1
+        found[two[new & (alike >= SURELY_ALIKE)]] = partners
         pairs.append(np.stack([items[one[new]], items[two[new]], (100 * alike[new]).astype(np.int64)]))
     a, b, alike = np.unique(np.concatenate([np.zeros((3, 0), np.int64), *pairs], axis=1), axis=1)
     return pa.table({"a": a, "b": b, "alike": alike.astype(np.int32)})

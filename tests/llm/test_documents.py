@@ -118,6 +118,17 @@ def test_fuzzy_lines(spark):
     assert got == {1: (rows[0][1], 3, 0), 2: ("second\n", 3, 1), 3: ("own line", 2, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
 
 
+def test_link_behind_a_nearer_text(spark):
+    """The first text is nearly the last; the one between is linked with the last alone."""
+    rows = []
+    for i in range(0, 60, 3):
+        core = [f"core{i}x{k}" for k in range(104)]
+        last, between = (core + [f"{name}{i}x{k}" for k in range(16)] for name in ("last", "between"))
+        rows += [(i, " ".join(["other", "start", *last[2:]])), (i + 1, " ".join(between)), (i + 2, " ".join(last))]
+    got = near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in got} == {i: i - i % 3 for i in range(60)}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 40), (40, 60), (70, 70)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
