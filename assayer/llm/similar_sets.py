@@ -1,11 +1,10 @@
 """Group texts whose sets of shingles overlap, by shared MinHash keys and exact checks.
 
 Texts with the same set are one from the start.  The others meet where a key of
-theirs is equal.  There each finds the first few texts whose MinHash values are
-mostly its own.  It is compared with the most alike of them, and with the others
-only if that leaves the two in different groups, so that comparisons grow with a
-group's members, not with their pairs.  Groups that stay apart meet again, and
-look at four times as many texts, until a turn joins nothing more.
+theirs is equal.  Those whose MinHash values are mostly equal there, directly or
+through further texts, are a family.  Within a family all texts are compared by
+their whole sets.  A large one is dealt into blocks, every two of which meet in a
+cell, so that its comparisons spread over the tasks and no row stands for a pair.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from assayer.llm.components import connected_components
 from assayer.session import scratch_path
 
 PERCENT = 75  # least size of the overlap, of the united sets
-PARTNERS = 8  # texts like it that a text finds under a key in the first turn
-MORE_PARTNERS = 4  # times as many in each further turn
-# Shares of equal MinHash values.  Texts that are linked by three quarters fall below
-# the first with a probability under 0.001; above the second hardly any are not linked.
-LEAST_ALIKE, SURELY_ALIKE = 0.5, 0.9
+# Least share of equal MinHash values in a family.  Texts that are linked by three
+# quarters fall below it with a probability under 0.001.
+LEAST_ALIKE = 0.5
+BLOCK = 128  # texts of a family in a block, about
+COLUMNS = 4096  # shingles that the texts of a cell are compared by at once
 
 SLICE = 1 << 18  # bytes of text whose shingles are hashed at once, so that they stay in the processor's cache
 
@@ -37,8 +36,8 @@ Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Keys = Callable[[np.ndarray], np.ndarray]
 
 _SKETCHES = "item long, size long, content binary, keys binary, marks binary"
-_MET = "a long, b long, alike int"
 _KEYS = "bucket int, items binary, keys binary, marks binary"
+_LINKS = "a long, b long"
 
 
 def minhashes(hashes: np.ndarray, before: np.ndarray, values: int) -> np.ndarray:
@@ -71,59 +70,40 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
         for batch in batches:
             yield from _send(batch, buckets).to_batches()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _compare(batch, shingles, percent)
-
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        return stored(pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
-                      .join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
-                      .mapInArrow(compare, "a long, b long, linked boolean"), name)
+    def relate(group: pa.Table) -> pa.Table:
+        return _relate(group, values, percent)
 
-    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        one, two = (groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")) for side in "ab")
-        return pairs.join(one, "a", "left").join(two, "b", "left").where(
-            "coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            yield _compare(cell, shingles, percent)
 
     sketches = stored(texts.mapInArrow(sketch, _SKETCHES), "sketches")
     same = sketches.where("size > 0").groupBy("content").agg(F.min("item").alias("leader"))
     same = stored(sketches.select("item", "size", "content").join(same, "content", "left")
                   .select("item", "size", F.coalesce("leader", "item").alias("leader")), "same")
     leaders = same.where("item = leader AND size > 0").select("item")
-    meeting = (sketches.join(leaders, "item", "left_semi")
-               .select("item", "size", "keys", "marks", F.col("item").alias("joined")))
-    known = groups = None
-    for turn in count():
-        partners = PARTNERS * MORE_PARTNERS ** turn
-        met = meeting.mapInArrow(send, _KEYS).groupBy("bucket").applyInArrow(_pairing(partners, values, percent), _MET).distinct()
-        if known is not None:
-            met = met.join(known, ["a", "b"], "left_anti")
-        met = stored(met, f"met-{turn}")
-        # The most alike partner first; the others only where that leaves two groups.
-        nearest = met.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a")))["a"].alias("a")).select((-F.col("a")).alias("a"), "b")
-        first = compared(nearest, f"nearest-{turn}")
-        known = first if known is None else known.unionByName(first)
-        joins = not first.where("linked").isEmpty()
-        if joins or groups is None:
-            groups = stored(connected_components(known.where("linked")), f"joined-{turn}")
-        others = compared(apart(met.join(first, ["a", "b"], "left_anti"), groups), f"others-{turn}")
-        known = known.unionByName(others)
-        if not others.where("linked").isEmpty():
-            groups = stored(connected_components(known.where("linked")), f"groups-{turn}")
-        elif turn and not joins:
-            break
-        # Only around a text that one of another group resembles can links be missing.
-        failed = stored(apart(first.unionByName(others).where("NOT linked"), groups), f"failed-{turn}")
-        if failed.isEmpty():
-            break
-        near = met.join(failed.select("a").distinct(), "a", "left_semi")
-        near = near.select(F.col("a").alias("item")).union(near.select("b")).distinct()
-        meeting = (sketches.join(near, "item", "left_semi").join(groups, F.col("item") == F.col("node"), "left")
-                   .select("item", "size", "keys", "marks", F.coalesce("component", "item").alias("joined")))
+    related = (sketches.join(leaders, "item", "left_semi").mapInArrow(send, _KEYS)
+               .groupBy("bucket").applyInArrow(relate, _LINKS).distinct())
+    families = stored(connected_components(related), "families")
+    cells = _dealt(families).join(texts, "item").select("item", "text", F.explode("cells").alias("cell"))
+    linked = cells.repartition(buckets, "cell").sortWithinPartitions("cell", "item").mapInArrow(compare, _LINKS).distinct()
+    groups = connected_components(linked)
     return same.join(groups, same["leader"] == groups["node"], "left").select(
         "item", "size", F.coalesce("component", "leader").alias("leader"))
 
 
+def _dealt(families: DataFrame) -> DataFrame:
+    """Each item with the cells in which it meets all others of its family."""
+    large = (families.groupBy("component").count().where(F.col("count") > BLOCK)
+             .select("component", F.ceil(F.col("count") / BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    # A block's texts meet each other in each of its cells.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("own"))
+    cells = F.transform(others, lambda other: F.xxhash64("component", F.least("own", other), F.greatest("own", other)))
+    return (families.join(F.broadcast(large), "component", "left").withColumn("own", own)
+            .select(F.col("node").alias("item"), F.coalesce(cells, F.array(F.xxhash64("component"))).alias("cells")))
+
+
 def _distinct(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's set of hashes in order, and the number of members before each text."""
     hashes = hashes.copy()
@@ -164,58 +144,88 @@ def _alikeness(one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def _send(batch: pa.RecordBatch, buckets: int) -> pa.Table:
-    """The keys for each bucket, with item, size, the group it has joined so far and marks of its MinHash values."""
+    """The keys for each bucket, with item, size and marks of its MinHash values."""
     if not len(batch):
         return packed_rows([], _KEYS)
     keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), "<u8")
     owner = np.repeat(np.arange(len(batch)), len(keys) // len(batch))
-    items = np.stack([batch[name].to_numpy() for name in ("item", "size", "joined")])
+    items = np.stack([batch[name].to_numpy() for name in ("item", "size")])
     marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint8).reshape(len(batch), -1)
     return packed_rows([(bucket, pack(items[:, owner[at]]), pack((keys[at] // np.uint64(buckets)).astype("<u4")),
                          pack(marks[owner[at]]))
                         for bucket, at in by_receiver(keys % np.uint64(buckets))], _KEYS)
 
 
-def _pairing(partners: int, values: int, percent: int) -> Callable[[pa.Table], pa.Table]:
-    def pair(group: pa.Table) -> pa.Table:
-        return _pair(group, partners, values, percent)
-    return pair
-
-
-def _pair(group: pa.Table, partners: int, values: int, percent: int) -> pa.Table:
-    """Items of different groups that share a key and look alike, each with the first few of its kind."""
-    items, sizes, joined = unpacked(group["items"], "<i8", 3)
+def _relate(group: pa.Table, values: int, percent: int) -> pa.Table:
+    """Pairs of items that share a key and look alike, enough to connect all that do."""
+    items, sizes = unpacked(group["items"], "<i8", 2)
     keys, marks = unpacked(group["keys"], "<u4"), unpacked(group["marks"], "u1").reshape(-1, values // 2)
-    order = np.lexsort((items, keys))
-    items, sizes, joined, keys, marks = items[order], sizes[order], joined[order], keys[order], marks[order]
+    order = np.argsort(keys, kind="stable")
+    items, sizes, keys, marks = items[order], sizes[order], keys[order], marks[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    lengths = np.diff(np.append(first, len(order)))
-    mixed_up = np.minimum.reduceat(joined, first) < np.maximum.reduceat(joined, first)
-    start = np.repeat(first, lengths)
-    member, found, pairs = np.flatnonzero(np.repeat(mixed_up, lengths)), np.zeros(len(order), np.int64), []
+    start = np.repeat(first, np.diff(np.append(first, len(order))))
+    family = np.arange(len(order))
+    member, joins, pairs = family.copy(), family.copy(), [np.zeros((2, 0), np.int64)]
     for nth in count():
-        member = member[(start[member] + nth < member) & (found[member] < partners)]
-        if not len(member):
+        # Under each key the nth item meets the later ones that are not in its family yet.
+        member = member[start[member] + nth < member]
+        two = member[family[member] != family[start[member] + nth]]
+        if not len(two):
             break
-        centre = start[member] + nth
-        near = 100 * np.minimum(sizes[centre], sizes[member]) >= percent * np.maximum(sizes[centre], sizes[member])
-        one, two = centre[near], member[near]
-        alike = _alikeness(marks[one], marks[two])
-        # Texts of its own group do not count, so that it goes on to the others.
-        new = (alike >= LEAST_ALIKE) & (joined[one] != joined[two])
-        found[two[new]] += 1
-        found[two[new & (alike >= SURELY_ALIKE)]] = partners
-        pairs.append(np.stack([items[one[new]], items[two[new]], (100 * alike[new]).astype(np.int64)]))
-    a, b, alike = np.unique(np.concatenate([np.zeros((3, 0), np.int64), *pairs], axis=1), axis=1)
-    return pa.table({"a": a, "b": b, "alike": alike.astype(np.int32)})
-
-
-def _compare(batch: pa.RecordBatch, shingles: Shingles, percent: int) -> pa.RecordBatch:
-    (one, a), (two, b) = _distinct(*shingles(batch["text_a"])), _distinct(*shingles(batch["text_b"]))
-    linked = []
-    for i in range(len(batch)):
-        united = np.concatenate([one[a[i]:a[i + 1]], two[b[i]:b[i + 1]]])
-        united.sort()
-        both = np.count_nonzero(united[1:] == united[:-1])
-        linked.append(100 * both >= percent * (len(united) - both))
-    return pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_())})
+        unsettled = np.zeros(len(order), bool)
+        unsettled[start[two]] = True
+        member, one = member[unsettled[start[member]]], start[two] + nth
+        near = 100 * np.minimum(sizes[one], sizes[two]) >= percent * np.maximum(sizes[one], sizes[two])
+        one, two = one[near], two[near]
+        alike = _alikeness(marks[one], marks[two]) >= LEAST_ALIKE
+        old, at = np.unique(family[two[alike]], return_index=True)
+        one, two = one[alike][at], two[alike][at]
+        joins[old] = family[one]
+        family[member] = joins[family[member]]
+        joins[old] = old
+        pairs.append(np.stack([items[one], items[two]]))
+    a, b = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from batches sorted by cell."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = table if rest is None else pa.concat_tables([rest, table])
+        cells = rest["cell"].to_numpy()
+        cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield rest.slice(a, b - a)
+        rest = rest.slice(cuts[-1])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _compare(cell: pa.Table, shingles: Shingles, percent: int) -> pa.RecordBatch:
+    """Each item of the cell that is linked with others there, next to the first of its group."""
+    items = cell["item"].to_numpy()
+    members, before = _distinct(*shingles(cell["text"]))
+    sizes = np.diff(before)
+    order = np.argsort(members, kind="stable")
+    owner, new = np.repeat(np.arange(len(items)), sizes)[order], np.append(True, np.diff(members[order]) != 0)[:len(order)]
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1
+    owner, column = owner[shared], np.cumsum(new[shared]) - 1
+    both = np.zeros((len(items), len(items)))
+    for least in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [least, least + COLUMNS])
+        has = np.zeros((len(items), COLUMNS), np.float32)
+        has[owner[a:b], column[a:b] - least] = 1
+        both += has @ has.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(linked, False)
+    leader = np.full(len(items), -1)
+    for i in np.flatnonzero(linked.any(axis=0)):
+        found = np.array([i]) if leader[i] < 0 else np.zeros(0, np.int64)
+        while len(found):
+            leader[found] = i
+            found = np.flatnonzero(linked[found].any(axis=0) & (leader < 0))
+    joined = leader >= 0
+    return pa.record_batch({"a": items[leader[joined]], "b": items[joined]})

@@ -129,6 +129,20 @@ def test_link_behind_a_nearer_text(spark):
     assert {row.doc_id: row.component_id for row in got} == {i: i - i % 3 for i in range(60)}
 
 
+def test_link_among_many_alike(spark):
+    """Texts that overlap by 69 % stay apart, but for one pair of each family that overlaps by 77 %."""
+    rows, pairs = [], {}
+    for start in range(0, 2400, 400):
+        core = " ".join(f"core{start}x{k}" for k in range(104))
+        one, two = start + 250, start + 390
+        pairs[two] = one
+        for i in range(start, start + 400):
+            more = [f"pair{start}x{k}" if i in (one, two) and k < 6 else f"own{i}x{k}" for k in range(22)]
+            rows.append((i, f"{core} {' '.join(more)}"))
+    got = near_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("NOT kept").collect()
+    assert {row.doc_id: row.component_id for row in got} == pairs
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 40), (40, 60), (70, 70)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
