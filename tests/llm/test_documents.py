@@ -118,6 +118,14 @@ def test_fuzzy_lines(spark):
     assert got == {1: (rows[0][1], 3, 0), 2: ("second\n", 3, 1), 3: ("own line", 2, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
 
 
+def test_short_lines_with_one_character_changed(spark):
+    rows = [(1, "Opening hours of the town library: Monday to Friday from 9 to 17 h"),
+            (2, "Opening hours of the town librery: Monday to Friday from 9 to 17 h"),
+            (3, "Page 4 of the annual report, all rights reserved"), (4, "Page 4 of the annual rebort, all rights reserved")]
+    got = {row.doc_id: row.n_removed for row in keep_first_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 1}
+
+
 def test_link_behind_a_nearer_text(spark):
     """The first text is nearly the last; the one between is linked with the last alone."""
     rows = []
