@@ -88,9 +88,9 @@ def word_runs(text: str | None) -> tuple[int, np.ndarray]:
     """The number of words, and the bucket of every run of one to three words."""
     words = SEPARATORS.sub(b" ", (text or "").encode().lower()).strip()
     # At a text's end the longer runs are cut short to ones that are there already.
-    found = [{*run.group(0, 1, 2)} for run in RUNS.finditer(words, overlapped=True)]
-    sums = np.fromiter(map(crc32, chain.from_iterable(found)), np.uint32)
-    return len(found), (sums % BUCKETS).astype("<u2")
+    found = chain.from_iterable({*run.group(0, 1, 2)} for run in RUNS.finditer(words, overlapped=True))
+    sums = np.fromiter(map(crc32, found), np.uint32)
+    return words.count(b" ") + 1 if words else 0, (sums % BUCKETS).astype("<u2")
 
 
 def bucket_counts(runs: DataFrame) -> np.ndarray:
