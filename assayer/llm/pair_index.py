@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from assayer.llm.blocks import by_receiver, take_spans, text_slices
 
-SLICE = 32 << 20  # bytes of text whose words are indexed together
-MOST_WORD_BYTES = 32 << 20  # in the words that a task remembers, checked after each slice
+AT_ONCE = 1 << 18  # tokens or words whose places are worked out at once
+MOST_WORD_BYTES = 4 << 20  # in the words that a task remembers, checked after each slice
 
 # How the tokenizer's words follow each other.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -60,7 +60,7 @@ def encode_and_decode(documents: DataFrame, tokenizer: str | None = None) -> Dat
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = KnownWords(rules)
-        for batch in text_slices(batches, SLICE):
+        for batch in text_slices(batches):
             ids, ends = words.encode(batch["text"].to_pylist())
             starts = np.append(0, ends)
             yield pa.record_batch({
@@ -133,17 +133,23 @@ class MergeRules:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 where two tokens do not merge."""
-        keys = left * (self.end + 1) + right
+        keys = left.astype(np.int64) * (self.end + 1) + right
         at = np.searchsorted(self.keys, keys)
         return np.where(self.keys[at] == keys, self.order[at], -1)
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
         """The text of each stretch of ids; bytes that are not UTF-8 become U+FFFD."""
-        data = take_spans(self.bytes, self.starts[ids], self.sizes[ids]).tobytes()
+        data = looked_up(self.bytes, self.starts, self.sizes, ids).tobytes()
         cuts = np.append(0, np.cumsum(self.sizes[ids]))[starts]
         return [data[a:b].decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def looked_up(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The values of all keys one after another, where a key has ``sizes`` values from ``starts`` on."""
+    parts = (keys[i:i + AT_ONCE] for i in range(0, len(keys), AT_ONCE))
+    return np.concatenate([values[:0], *(take_spans(values, starts[part], sizes[part]) for part in parts)])
+
+
 class KnownWords:
     """The words that a task has met, numbered, with the ids of each."""
 
@@ -164,9 +170,8 @@ class KnownWords:
         self._learn(list(self.numbers)[known:])
         lengths = np.array([len(own) for own in words], np.int64)
         words = np.concatenate([np.zeros(0, np.int32), *words])
-        sizes = self.sizes[words]
-        ids = take_spans(self.ids, (np.cumsum(self.sizes) - self.sizes)[words], sizes)
-        return ids, np.append(0, np.cumsum(sizes))[np.cumsum(lengths)]
+        ids = looked_up(self.ids, np.cumsum(self.sizes) - self.sizes, self.sizes, words)
+        return ids, np.append(0, np.cumsum(self.sizes[words]))[np.cumsum(lengths)]
 
     def _learn(self, words: list[str]) -> None:
         special = self.rules.special
@@ -184,11 +189,11 @@ def merge_pairs(words: list[bytes], rules: MergeRules) -> tuple[np.ndarray, np.n
     lengths = np.array([len(word) for word in words], np.int64)
     # A mark stands before each word and after the last.
     marks = np.append(0, np.cumsum(lengths + 1))
-    tokens = np.full(marks[-1] + 1, rules.end)
+    tokens = np.full(marks[-1] + 1, rules.end, np.int32)
     inside = np.ones(len(tokens), bool)
     inside[marks] = False
     tokens[inside] = rules.letters[np.frombuffer(b"".join(words), np.uint8)]
-    before, after = np.arange(len(tokens)) - 1, np.arange(len(tokens)) + 1
+    before, after = np.arange(-1, marks[-1], dtype=np.int32), np.arange(1, marks[-1] + 2, dtype=np.int32)
     positions: dict[int, list[np.ndarray]] = {}
     active: list[int] = []
 
@@ -203,7 +208,9 @@ def merge_pairs(words: list[bytes], rules: MergeRules) -> tuple[np.ndarray, np.n
                 heappush(active, rank)
             positions[rank].append(places[own])
 
-    enter(np.flatnonzero(inside))
+    letters = np.flatnonzero(inside)
+    for i in range(0, len(letters), AT_ONCE):
+        enter(letters[i:i + AT_ONCE])
     while active:
         rank = heappop(active)
         left, right, merged = rules.merges[rank]
