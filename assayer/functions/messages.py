@@ -7,7 +7,7 @@ parallel arrays, one element per reading.  The caller names the layout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,26 +61,45 @@ def parse_json(payload: Column, schema: str, raw: bool = False,
     string gives its content, any other JSON value its JSON text.
 
     The text must be one strict JSON object and nothing else.  The JSON reader
-    ignores what follows the first object, so the text is read as a field of an
-    object that a closing field must complete.
+    ignores what follows the first value, so the text is read as the second of three
+    elements of an array.  The others name the text's own hash, which no text can
+    hold, so nothing within a text can end the array, add to it or replace it.  Bare NaN and
+    Infinity are no JSON; as the text of a floating-point field they are numbers.
     """
     parts = [part.strip() for part in schema.split(",") if CORRUPT not in part]
-    names = [part.split()[0].strip("`") for part in parts]
+    names, types = zip(*[(part.split()[0].strip("`"), part.split(maxsplit=1)[1]) for part in parts], strict=True)
     if raw:
-        parts = [f"`{name}` string" for name in names]
+        types = ("string",) * len(names)
     opts = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     opts.update(options or {})
-    whole = F.from_json(F.concat(F.lit('{"message":'), payload, F.lit(',"complete":true}')),
-                        f"message struct<{', '.join(parts)}>, complete boolean, {CORRUPT} string", opts)
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in zip(names, types, strict=True)) + ", _mark: string"
+    decimal = not {"double", "float"}.isdisjoint(types)
 
-    def message(read: Column) -> Column:
-        own = read.getField("message")
-        fine = read.getField(CORRUPT).isNull() & read.getField("complete") & own.isNotNull()
+    def marked(text: Column, digest: Column) -> Column:
+        mark = F.concat(F.lit('{"_mark":"'), digest, F.lit('"}'))
+        whole = F.concat(F.lit('{"messages":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+
+        def read(schema: str, numbers: bool = False) -> Column:
+            return F.from_json(whole, f"messages array<struct<{schema}>>, {CORRUPT} string",
+                               opts | ({"allowNonNumericNumbers": "true"} if numbers else {}))
+
+        # Only that option reads "NaN" as a number, but it lets bare NaN pass as well.
+        strict = (~text.rlike("NaN|INF|Infinity") | read("_mark: string").getField(CORRUPT).isNull()) if decimal else F.lit(True)
+        return _once(read(fields, decimal), lambda found: message(found, digest, strict))
+
+    def message(found: Column, digest: Column, strict: Column) -> Column:
+        first, own, last = (F.get(found.getField("messages"), F.lit(i)) for i in range(3))
+        fine = (found.getField(CORRUPT).isNull() & (F.size(found.getField("messages")) == 3) & own.isNotNull()
+                & (first.getField("_mark") == digest) & (last.getField("_mark") == digest) & strict)
         return F.struct(*[own.getField(name).alias(name) for name in names],
                         F.when(~F.coalesce(fine, F.lit(False)), F.lit("")).alias(CORRUPT))
 
-    # Through a lambda, so that the parse stands in the plan once.
-    return F.get(F.transform(F.array(whole), message), F.lit(0))
+    return _once(payload, lambda text: _once(F.xxhash64(text).cast("string"), lambda digest: marked(text, digest)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is named there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def flatten_struct(df, column: str, keep=()):
