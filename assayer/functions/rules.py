@@ -155,6 +155,15 @@ class TimestampRule(Rule):
         return F.when(text.rlike(mask_regex(self.mask)) & (F.unix_seconds(parsed) >= EPOCH_MIN_SECONDS), parsed)
 
 
+@dataclass(frozen=True)
+class LenientTimeRule(TimestampRule):
+    """A timestamp in the mask's form, or as epoch seconds."""
+
+    def converted(self, c: Column, dtype: DataType) -> Column:
+        masked = super().converted(c, dtype)
+        return F.coalesce(masked, TimestampRule(self.column, mask=None).converted(c, dtype))
+
+
 @dataclass(frozen=True)
 class RowSchema:
     """Ordered column rules, plus target types for columns without a rule."""
@@ -235,3 +244,11 @@ ENVELOPE_RULES = RowSchema(
     TimestampRule("timestamp", nullable=False, mask=None),
     types={"value": "double"},
 )
+
+# The rules of single readings, accepting both forms of time.
+LENIENT_TIME_RULES = RowSchema(
+    IntRule("id", nullable=False),
+    StringRule("type", nullable=False, max_length=20),
+    LenientTimeRule("timestamp", nullable=False),
+    types={"value": "double"},
+)

@@ -25,10 +25,11 @@ RAGGED = "message:ragged"
 
 
 def parse_envelopes(records: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
-    """One row per record: position, ``malformed``, ``ragged``, ``n`` and the arrays."""
+    """One row per record: the record columns there are, ``malformed``, ``ragged``, ``n`` and the arrays."""
     payload = decode_payload(F.col("value"))
     parsed = parse_json(payload, envelope_schema(fields))
-    kept = [F.col(c).alias(RECORD_COLUMNS.get(c, c)) for c in RECORD_COLUMNS]
+    own = {c: name for c, name in RECORD_COLUMNS.items() if c in records.columns}
+    kept = [F.col(c).alias(name) for c, name in own.items()]
     staged = records.select(*kept, F.inline(F.array(F.struct(parsed.alias("_m")))))
     bad = is_malformed(F.col("_m"))
     arrays = [F.col("_m").getField(f) for f in fields]
@@ -42,7 +43,7 @@ def parse_envelopes(records: DataFrame, fields: Sequence[str] = READING_FIELDS)
     ragged = ~bad & (missing | F.coalesce(uneven, F.lit(True)))
     good = ~bad & ~ragged
     return staged.select(
-        *RECORD_COLUMNS.values(), bad.alias("malformed"), ragged.alias("ragged"),
+        *own.values(), bad.alias("malformed"), ragged.alias("ragged"),
         F.when(good, sizes[0]).alias("n"),
         *[F.when(good, a).alias(f) for a, f in zip(arrays, fields)])
 

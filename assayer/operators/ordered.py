@@ -50,6 +50,45 @@ def counter_resets(df: DataFrame, group: Sequence[str], order: str, value: str,
         F.max_by("_last", "_b").alias("last_value"))
 
 
+def number_gaps(df: DataFrame, group: Sequence[str], order: str, number: str,
+                bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """Numbers missing between a group's consecutive numbered rows, in ``order``.
+
+    Returns the group, ``order`` (of the row after the gap), ``first_missing``,
+    ``last_missing`` and ``unnumbered``, the rows without a number within the gap.
+    An equal or smaller number starts anew and leaves no gap.  Each bucket finds its
+    own gaps; those across edges follow from its first and last numbered row and
+    its count of unnumbered ones, so no bucket's rows travel twice.
+    """
+    g = list(group)
+    local = Window.partitionBy(*g, "_b").orderBy(order)
+    numbered = F.col(number).isNotNull()
+    rows = df.select(*g, order, number, F.floor(F.col(order) / bucket_size).alias("_b"))
+    rows = rows.withColumn("_un", F.count_if(~numbered).over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    here = F.when(numbered, F.struct(F.col(number).alias("n"), F.col("_un").alias("un"), F.col(order).alias("at")))
+    rows = rows.withColumn("_here", here).withColumn(
+        "_last", F.last("_here", ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, -1)))
+    # A row per gap within a bucket, next to a summary row per bucket.
+    gap = numbered & (F.col(number) > F.col("_last.n") + 1)
+    buckets = rows.groupBy(*g, "_b").agg(
+        F.count_if(~numbered).alias("_all"), F.min_by("_here", F.col("_here.at")).alias("_here"),
+        F.max_by("_here", F.col("_here.at")).alias("_end"),
+        F.collect_list(F.when(gap, F.struct(F.col("_last"), F.col("_here")))).alias("_gaps"))
+    across = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_all").over(across), F.lit(0))
+    buckets = buckets.withColumn("_before", before)
+
+    def shifted(row: str) -> Column:
+        return F.when(F.col(row).isNotNull(), F.struct(
+            F.col(f"{row}.n").alias("n"), (F.col(f"{row}.un") + F.col("_before")).alias("un"), F.col(f"{row}.at").alias("at")))
+
+    edge = F.struct(F.last(shifted("_end"), ignorenulls=True).over(across).alias("_last"), shifted("_here").alias("_here"))
+    gaps = buckets.withColumn("_edge", edge).select(*g, F.explode(F.concat(F.array("_edge"), "_gaps")).alias("_gap"))
+    return gaps.where("_gap._here.n > _gap._last.n + 1").select(
+        *g, F.col("_gap._here.at").alias(order), (F.col("_gap._last.n") + 1).alias("first_missing"),
+        (F.col("_gap._here.n") - 1).alias("last_missing"), (F.col("_gap._here.un") - F.col("_gap._last.un")).alias("unnumbered"))
+
+
 def behind_prior_max(df: DataFrame, group: Sequence[str], order: str, ts: str,
                      bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
     """Rows whose ``ts`` is earlier than the greatest ``ts`` at smaller ``order`` in the group.

@@ -509,6 +509,29 @@ def id_counter_resets(spark: SparkSession, folder: str,
                     F.col("last_value").alias("last_id"))
 
 
+def lost_readings(spark: SparkSession, folder: str, bucket_size: int = 100_000) -> DataFrame:
+    """Gaps in the numbers that a producer gives its readings, per topic partition.
+
+    A producer never checks its sends, so a number that is missing between two of
+    its records stands for a reading that was lost, unless records without a
+    readable number lie between them.  A repeated payload is a retry and is ignored.
+    """
+    group = ["key", "topic", "partition"]
+    records = spread_input(read_table(spark, folder, ROW_TOPIC)).where("key IS NOT NULL")
+    parsed = parse_row_messages(records, fields=("id",), keep=(*group, "offset", "value"))
+    number = F.trim("id")
+    numbered = parsed.select(*group, "offset", F.when(number.rlike("^[+-]?[0-9]{1,18}$"), number.try_cast("bigint")).alias("number"),
+                             F.unhex(F.sha2("raw_value", 256)).alias("digest"))
+    # Of equal payloads with a number the first counts; every other record does.
+    place = F.when(F.col("number").isNull(), F.col("offset"))
+    once = (numbered.withColumn("place", place).groupBy(*group, "digest", "place")
+            .agg(F.min("offset").alias("offset"), F.any_value("number").alias("number")))
+    gaps = ordered.number_gaps(once, group, "offset", "number", bucket_size)
+    missing = F.col("last_missing") - F.col("first_missing") + 1
+    return gaps.select(*group, "offset", "first_missing", "last_missing", missing.alias("missing"),
+                       F.col("unnumbered").alias("unreadable"), F.greatest(missing - F.col("unnumbered"), F.lit(0)).alias("lost"))
+
+
 def out_of_order_readings(spark: SparkSession, folder: str,
                           bucket_size: int = ordered.DEFAULT_OFFSET_BUCKET) -> DataFrame:
     """Readings behind a later event already seen from the same producer and partition."""

@@ -9,7 +9,9 @@ a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,9 +22,13 @@ from assayer.operators.landed import READING_COLUMNS
 from assayer.operators.readings import reading_outcomes, row_validation
 from assayer.plans.row_topic import CODE_NAMES, code_count_aggs
 from assayer.session import scratch_path
-from assayer.sources.tables import read_table
+from assayer.sources.tables import current_table, read_table
 from assayer.sources.topic import read_topic, stream_path
-from assayer.streaming.pipeline import CleanseSettings, backfill, start_cleanse
+from assayer.streaming import replay
+from assayer.streaming.compaction import compact
+from assayer.streaming.latest import read_latest, start_latest
+from assayer.streaming.pipeline import backfill, run_until, start_cleanse
+from assayer.streaming.settings import CleanseSettings
 from assayer.streaming.state import (read_running_metrics, start_running_metrics,
                                      start_running_totals, windowed_counts)
 
@@ -40,6 +46,18 @@ FROM ({ENVELOPE_POSITIONS_SQL}) WHERE len(violations) = 0
 """
 
 
+def _latest_sql() -> str:
+    from assayer.plans.row_topic import CLEANSED_SQL
+    return f"""
+SELECT * EXCLUDE nth FROM (
+  SELECT r.key, c.timestamp AS event_time, r.timestamp AS broker_time, c.id, c.value, c.type,
+    row_number() OVER (PARTITION BY r.key ORDER BY c.timestamp DESC, r.timestamp DESC, r.topic DESC,
+                       r.partition DESC, r."offset" DESC) AS nth
+  FROM ({CLEANSED_SQL}) c JOIN reading_records r USING (partition, "offset") WHERE r.key IS NOT NULL)
+WHERE nth = 1
+"""
+
+
 def _running_metrics_sql() -> str:
     from assayer.plans.landed import LANDED, metrics_sql
     return f"SELECT constraint_id, n, value FROM ({metrics_sql(LANDED)})"
@@ -48,6 +66,7 @@ def _running_metrics_sql() -> str:
 # What the streaming jobs end with, in SQL over the stored topics.
 CLEANSED_READINGS_SQL = _cleansed_sql()
 CLEANSED_ENVELOPE_READINGS_SQL = _envelope_cleansed_sql()
+LATEST_READINGS_SQL = _latest_sql()
 TOPIC_RECORDS_SQL = "SELECT * FROM reading_records"
 RUNNING_QUALITY_METRICS_SQL = _running_metrics_sql()
 
@@ -57,27 +76,33 @@ ENVELOPE_TOPIC_NAME = "readings.batches"
 
 def cleanse_settings(spark: SparkSession, archive: str, name: str, layout: str = "row",
                      topic: str = ROW_TOPIC_NAME, constraints=(),
-                     max_files_per_trigger: int | None = None) -> CleanseSettings:
+                     **more) -> CleanseSettings:
     """Settings for a cleanse job over a topic archive, writing under a fresh folder."""
     root = scratch_path(spark, name)
     suffix = root.rsplit("-", 1)[-1]
     return CleanseSettings(
         servers=None, topic=topic, output_path=f"{root}/tables",
         checkpoint_path=f"{root}/checkpoint", table=f"{name}_{suffix}", archive=archive,
-        layout=layout, constraints=tuple(constraints), max_files_per_trigger=max_files_per_trigger)
+        layout=layout, constraints=tuple(constraints), **more)
 
 
 def _archive(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
-def _run(spark: SparkSession, s: CleanseSettings, after_write=None) -> None:
-    q = start_cleanse(spark, s, available_now=True, after_write=after_write)
-    q.awaitTermination()
+def _run(spark: SparkSession, s: CleanseSettings, **hooks) -> None:
+    start_cleanse(spark, s, available_now=True, **hooks).awaitTermination()
+
+
+def _in_batches(spark: SparkSession, folder: str, name: str, batches: int, **more) -> CleanseSettings:
+    """Settings for a cleanse job that takes the row topic in so many micro-batches."""
+    path = _archive(folder, "reading_records")
+    size = -(-spark.read.parquet(path).count() // batches) or 1
+    return cleanse_settings(spark, path, name, max_records=size, **more)
 
 
 def cleansed_table(spark: SparkSession, s: CleanseSettings) -> DataFrame:
-    return spark.table(s.tables["cleansed"]).select(*READING_FIELDS)
+    return current_table(spark, s.tables["cleansed"]).select(*READING_FIELDS)
 
 
 def cleanse_reading_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,29 +129,78 @@ def backfill_cleansed_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class InjectedFailure(RuntimeError):
-    """Raised once to simulate a job failing after a batch's rows were written."""
+    """Raised once to simulate a job failing at a given point of a micro-batch."""
 
 
-def replay_after_failed_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Fail the first micro-batch after its cleansed rows are written, restart, run to the end."""
-    s = cleanse_settings(spark, _archive(folder, "reading_records"), "replayed")
+def _run_until_failure(spark: SparkSession, s: CleanseSettings, hook: str, batch: int = 0) -> None:
+    """Run the job, and let it fail once at a hook of the given micro-batch."""
     failed = []
 
-    def fail_once(batch_id: int) -> None:
-        if not failed:
+    def fail(batch_id: int) -> None:
+        if batch_id == batch:
             failed.append(batch_id)
-            raise InjectedFailure(f"failure injected after writing batch {batch_id}")
+            raise InjectedFailure(f"failure injected into batch {batch_id}")
 
     try:
-        _run(spark, s, after_write=fail_once)
-    except Exception:
+        _run(spark, s, **{hook: fail})
+    except StreamingQueryException:
         # The stream stops with the injected failure; anything else is real.
         if not failed:
             raise
+
+
+def replay_after_failed_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail the first micro-batch after its cleansed rows are written, restart, run to the end."""
+    s = cleanse_settings(spark, _archive(folder, "reading_records"), "replayed")
+    _run_until_failure(spark, s, "after_write")
     _run(spark, s)
     return cleansed_table(spark, s)
 
 
+def resume_cleanse_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the stream after a micro-batch, lose the catalog, and resume from the checkpoint."""
+    s = _in_batches(spark, folder, "resumed", 4)
+    # With a long trigger interval the stop falls between two micro-batches.
+    run_until(start_cleanse(spark, replace(s, trigger_s=600)), batches=1)
+    for name in s.tables.values():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _run(spark, s)
+    return cleansed_table(spark, s)
+
+
+def catch_up_backlog(spark: SparkSession, folder: str, max_records: int = 10_000) -> DataFrame:
+    """Work off the row topic in micro-batches of bounded size; returns the ledger of offsets taken."""
+    s = cleanse_settings(spark, _archive(folder, "reading_records"), "backlog", max_records=max_records, ledger=True)
+    _run(spark, s)
+    return spark.table(s.tables["ledger"]).select(
+        "batch_id", "topic", "partition", "first_offset", "last_offset", "records", "malformed", "valid", "invalid")
+
+
+def compact_cleansed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the files of finished batches while the job is down, then let it repeat its last batch."""
+    s = _in_batches(spark, folder, "compacted", 4, parse_partitions=4)
+    _run_until_failure(spark, s, "after_log", batch=2)
+    compact(spark, s)
+    _run(spark, s)
+    compact(spark, s)
+    return cleansed_table(spark, s)
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleanse the row topic, then recover from its quarantine what wider rules accept."""
+    s = cleanse_settings(spark, _archive(folder, "reading_records"), "replayed_quarantine")
+    _run(spark, s)
+    return replay.replay_quarantine(spark, s)
+
+
+def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each producer's newest reading, from a table that the row stream keeps up to date."""
+    root = scratch_path(spark, "latest_readings")
+    stream = read_topic(spark, None, ROW_TOPIC_NAME, archive=_archive(folder, "reading_records"))
+    start_latest(stream, f"{root}/latest", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return read_latest(spark, f"{root}/latest")
+
+
 def stream_batch_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The cleanse job's per-micro-batch constraint results."""
     suite = checks.constraints_from_specs(read_table(spark, folder, "check_specs"))

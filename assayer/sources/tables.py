@@ -19,14 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
+def spread_input(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a scan before its messages are parsed, if the session asks for it.
 
     Parsing JSON is CPU-bound, and a topic stored in a few large row groups is
-    parsed by a few tasks.  The setting ``spark.assayer.parse.partitions`` names the
-    number of tasks to use instead; without it a scan is left as it is.
+    parsed by a few tasks.  ``partitions``, or else the setting
+    ``spark.assayer.parse.partitions``, names the number of tasks to use instead;
+    without either a scan is left as it is.
     """
-    partitions = df.sparkSession.conf.get("spark.assayer.parse.partitions", None)
+    partitions = partitions or df.sparkSession.conf.get("spark.assayer.parse.partitions", None)
     return df.repartition(int(partitions)) if partitions else df
 
 
@@ -60,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as its files are now, whatever another session has replaced since."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def append_table(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> None:
     """Append ``df`` to the named table at ``path``, creating it on first use."""
     register_table(df.sparkSession, table, path, df.schema, fmt=fmt)

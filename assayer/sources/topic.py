@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
+from assayer.operators.ranking import with_global_rank
 from assayer.sources.tables import path_exists
 
 # Record schema of Spark's Kafka source.
@@ -28,6 +29,8 @@ TOPIC_RECORD_SCHEMA = StructType([
 
 DEFAULT_TOPIC = "data-stream"
 
+PORTIONS_FROM_MS = 946_684_800_000  # modification time of an archive's first portion
+
 
 def kafka_source_options(servers: str, topic: str, starting_offsets: str = "earliest",
                          **options: str) -> dict[str, str]:
@@ -55,13 +58,26 @@ def kafka_sink_options(servers: str, topic: str, linger_ms: int = 100,
 
 def read_topic(spark: SparkSession, servers: str | None, topic: str, *,
                archive: str | None = None, starting_offsets: str = "earliest",
-               max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+               max_files_per_trigger: int | None = None, max_records: int | None = None,
+               portions: str | None = None, **options: str) -> DataFrame:
     """Subscribe to ``topic`` as an unbounded stream of records.
 
     ``servers`` selects the Kafka connector.  Without it, ``archive`` names a
     folder (or file) of Parquet record files read with the same schema; each
     new file is picked up by the next micro-batch.
+
+    ``max_records`` bounds the records of a micro-batch.  A file-based stream is
+    bounded by files only, so an archive is first cut into portions of that size
+    in the folder ``portions``, as it is when the stream first starts.
     """
+    if max_records and servers:
+        options = {"maxOffsetsPerTrigger": str(max_records), **options}
+    elif max_records and archive:
+        if not portions:
+            raise ValueError("give a folder for the archive's portions")
+        store_portions(read_topic_batch(spark, None, topic, archive=archive), portions, max_records)
+        archive, max_files_per_trigger = portions, 1
+        options = {"recursiveFileLookup": "true", **options}
     if servers:
         return (spark.readStream.format("kafka")
                 .options(**kafka_source_options(servers, topic, starting_offsets, **options))
@@ -74,6 +90,27 @@ def read_topic(spark: SparkSession, servers: str | None, topic: str, *,
     return reader.options(**options).parquet(stream_path(spark, archive))
 
 
+def store_portions(records: DataFrame, path: str, max_records: int) -> None:
+    """Store records as files of at most ``max_records``, which a stream takes in offset order.
+
+    All partitions of the topic advance together.  The file source goes by
+    modification time, so each file gets the time that its number stands for.
+    Portions that are there already stay, so a restarted stream finds the same ones.
+    """
+    spark = records.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        ranked = with_global_rank(records, ["offset", "topic", "partition"], "_rank")
+        portions = ranked.withColumn("portion", F.floor(F.col("_rank") / max_records)).drop("_rank")
+        portions.repartition("portion").write.partitionBy("portion").mode("overwrite").parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for portion in files.listStatus(folder):
+        name = portion.getPath().getName()
+        if name.startswith("portion="):
+            for file in files.listStatus(portion.getPath()):
+                files.setTimes(file.getPath(), PORTIONS_FROM_MS + 1000 * int(name.split("=")[1]), -1)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob.
 
