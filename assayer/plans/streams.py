@@ -20,10 +20,12 @@ from assayer.functions.messages import READING_FIELDS
 from assayer.operators import checks
 from assayer.operators.landed import READING_COLUMNS
 from assayer.operators.readings import reading_outcomes, row_validation
+from assayer.functions.synthetic import DEFAULT_BATCH_SIZE
+from assayer.plans.producer import GENERATED_READINGS_SQL, batch_schedule, produce_envelopes
 from assayer.plans.row_topic import CODE_NAMES, code_count_aggs
 from assayer.session import scratch_path
 from assayer.sources.tables import current_table, read_table
-from assayer.sources.topic import read_topic, stream_path
+from assayer.sources.topic import read_topic, stream_path, write_topic
 from assayer.streaming import replay
 from assayer.streaming.compaction import compact
 from assayer.streaming.latest import read_latest, start_latest
@@ -67,6 +69,11 @@ def _running_metrics_sql() -> str:
 CLEANSED_READINGS_SQL = _cleansed_sql()
 CLEANSED_ENVELOPE_READINGS_SQL = _envelope_cleansed_sql()
 LATEST_READINGS_SQL = _latest_sql()
+PRODUCED_BATCHES_SQL = f"""
+SELECT id // {DEFAULT_BATCH_SIZE} AS batch_id, min(timestamp) AS batch_time, count(*) AS readings,
+  count(DISTINCT id) AS distinct_ids, min(id) AS first_id, max(id) AS last_id, avg(value) AS mean_value
+FROM ({GENERATED_READINGS_SQL}) WHERE id <= 2147483647 GROUP BY 1
+"""
 TOPIC_RECORDS_SQL = "SELECT * FROM reading_records"
 RUNNING_QUALITY_METRICS_SQL = _running_metrics_sql()
 
@@ -201,6 +208,18 @@ def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{root}/latest")
 
 
+def produce_then_cleanse(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Publish the producer's envelopes, cleanse them as a stream, and describe what has arrived of each."""
+    topic = scratch_path(spark, "envelope-topic")
+    envelopes = produce_envelopes(batch_schedule(read_table(spark, folder, "envelope_records")), batch_size)
+    write_topic(envelopes.select("key", F.col("payload").alias("value")), None, archive=topic)
+    s = cleanse_settings(spark, topic, "produced", layout="envelope", max_files_per_trigger=16)
+    _run(spark, s)
+    return (cleansed_table(spark, s).groupBy(F.floor(F.col("id") / batch_size).alias("batch_id")).agg(
+        F.min("timestamp").alias("batch_time"), F.count(F.lit(1)).alias("readings"), F.count_distinct("id").alias("distinct_ids"),
+        F.min("id").cast("bigint").alias("first_id"), F.max("id").cast("bigint").alias("last_id"), F.avg("value").alias("mean_value")))
+
+
 def stream_batch_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The cleanse job's per-micro-batch constraint results."""
     suite = checks.constraints_from_specs(read_table(spark, folder, "check_specs"))
