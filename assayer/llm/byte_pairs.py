@@ -27,7 +27,9 @@ from assayer.llm.blocks import text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_AT_ONCE = 20_000
 
-MOST_KNOWN = 1_000_000  # words that a worker remembers
+SLICE = 1 << 20  # bytes of text that are encoded and decoded together
+MOST_KNOWN = 8 << 20  # characters of the words that a task remembers, checked after each slice of texts
+MOST_SQUARES = 10_000_000  # sum of squared lengths of the words in a query, which bounds its rows
 LONG_WORD = 200
 
 # Tokens of words, a row each: a turn contracts one pair in every word.
@@ -114,19 +116,22 @@ def encode_and_decode(documents: DataFrame, ranks: str | None = None, pattern: s
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = coder(lines, pattern)
-        for batch in text_slices(batches):
-            ids = known.encode([text or "" for text in batch["text"].to_pylist()])
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary()),
-                "n_tokens": np.array([len(x) // 4 for x in ids]),
-                "decoded": pa.array(known.decode(ids), pa.binary())})
+        try:
+            for batch in text_slices(batches, SLICE):
+                ids = known.encode([text or "" for text in batch["text"].to_pylist()])
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary()),
+                    "n_tokens": np.array([len(x) // 4 for x in ids]),
+                    "decoded": pa.array(known.decode(ids), pa.binary())})
+        finally:
+            known.forget()
 
     return documents.select("doc_id", "text").mapInArrow(code, _CODED)
 
 
 @lru_cache(maxsize=1)
 def coder(lines: bytes, pattern: str = PATTERN) -> Coder:
-    """A worker's coder, which keeps the words it knows from task to task."""
+    """A worker's coder, whose vocabulary serves one task after another."""
     return Coder(read_ranks(lines), pattern)
 
 
@@ -142,9 +147,9 @@ class Coder:
         self.split = regex.compile(pattern).findall
         self.tokens = {token.decode(): np.array([rank], "<u4").tobytes()
                        for token, rank in ranks.items() if _is_text(token)}
-        self.known = dict(self.tokens)
+        self.forget()
         self.letters = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         pairs = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         first, second, ids = np.array(pairs, np.int32).reshape(-1, 3).T
@@ -156,20 +161,30 @@ class Coder:
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.db.unregister("given")
 
+    def forget(self) -> None:
+        """Know the vocabulary's own words only."""
+        self.known, self.learnt = dict(self.tokens), 0
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         split = [self.split(text) for text in texts]
-        if len(self.known) > MOST_KNOWN:
-            self.known = dict(self.tokens)
+        if self.learnt > MOST_KNOWN:
+            self.forget()
         new = set().union(*split).difference(self.known)
         for sql, words in ((CONTRACT_SQL, [w for w in new if len(w) <= LONG_WORD]),
                            (CONTRACT_ALL_SQL, [w for w in new if len(w) > LONG_WORD])):
-            for i in range(0, len(words), WORDS_AT_ONCE):
-                self._learn(words[i:i + WORDS_AT_ONCE], sql)
+            squares = np.cumsum([0, *(len(word) ** 2 for word in words)])
+            start = 0
+            while start < len(words):
+                end = int(np.searchsorted(squares, squares[start] + MOST_SQUARES, "right")) - 1
+                end = min(max(end, start + 1), start + WORDS_AT_ONCE)
+                self._learn(words[start:end], sql)
+                start = end
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
     def _learn(self, words: list[str], contract: str) -> None:
+        self.learnt += sum(map(len, words))
         encoded = [word.encode() for word in words]
         sizes = np.array([len(word) for word in encoded])
         self.db.register("letters", pa.table({
