@@ -27,8 +27,8 @@ from assayer.llm.blocks import text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_AT_ONCE = 20_000
 
-SLICE = 1 << 20  # bytes of text that are encoded and decoded together
-MOST_KNOWN = 8 << 20  # characters of the words that a task remembers, checked after each slice of texts
+SLICE = 2 << 20  # bytes of text that are encoded and decoded together
+MOST_KNOWN = 8 << 20  # characters of the words that a worker remembers, checked after each slice of texts
 MOST_SQUARES = 10_000_000  # sum of squared lengths of the words in a query, which bounds its rows
 LONG_WORD = 200
 
@@ -116,22 +116,19 @@ def encode_and_decode(documents: DataFrame, ranks: str | None = None, pattern: s
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = coder(lines, pattern)
-        try:
-            for batch in text_slices(batches, SLICE):
-                ids = known.encode([text or "" for text in batch["text"].to_pylist()])
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary()),
-                    "n_tokens": np.array([len(x) // 4 for x in ids]),
-                    "decoded": pa.array(known.decode(ids), pa.binary())})
-        finally:
-            known.forget()
+        for batch in text_slices(batches, SLICE):
+            ids = known.encode([text or "" for text in batch["text"].to_pylist()])
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary()),
+                "n_tokens": np.array([len(x) // 4 for x in ids]),
+                "decoded": pa.array(known.decode(ids), pa.binary())})
 
     return documents.select("doc_id", "text").mapInArrow(code, _CODED)
 
 
 @lru_cache(maxsize=1)
 def coder(lines: bytes, pattern: str = PATTERN) -> Coder:
-    """A worker's coder, whose vocabulary serves one task after another."""
+    """A worker's coder, which keeps the words it knows from task to task."""
     return Coder(read_ranks(lines), pattern)
 
 
