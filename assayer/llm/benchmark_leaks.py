@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.blocks import (
-    pack, packed_rows, prefix_hash, span_hash, text_arrays, text_slices, unpack, word_spans)
+    pack, packed_rows, sequence_hash, text_arrays, text_slices, unpack, word_spans)
 from assayer.session import scratch_path
 
 PHRASE_WORDS = 10
@@ -101,7 +101,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_arrays(texts)
     data = _LOWER[data]
     starts, ends, before = word_spans(data, offsets, _IN_WORD)
-    return span_hash(prefix_hash(data), starts, ends), before
+    return sequence_hash(data, starts, ends), before
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ _BYTES = np.frombuffer(hashlib.shake_256(b"byte values").digest(256 * 8), "<u8")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+_SPAN_SLICE = 1 << 18  # values hashed at once, so that they stay in the processor's cache
 
 # White space that ends a word: space, and tab to carriage return.
 SPACE_BREAKS = np.ones(256, bool)
@@ -113,7 +114,11 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 def prefix_hash(values: np.ndarray) -> np.ndarray:
-    """Running polynomial sums, from which the hash of any span follows."""
+    """Running polynomial sums, from which the hash of any short span follows.
+
+    Long spans of certain patterns can clash, whatever the base; ``sequence_hash``
+    is for those.
+    """
     values = _BYTES[values] if values.dtype == np.uint8 else values
     out = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(_BASE, len(values)), out=out[1:])
@@ -124,6 +129,27 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((prefix[ends] - prefix[starts]) * _power(_INVERSE, len(prefix))[starts])
 
 
+def sequence_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span's values, for spans of any length; they may overlap.
+
+    Each place in a span has a random factor of its own, so that no pattern of
+    values makes two spans clash.
+    """
+    sizes = ends - starts
+    before = np.append(0, np.cumsum(sizes))
+    sums = np.zeros(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(before, np.arange(0, before[-1], _SPAN_SLICE)), len(starts)))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        first = before[a:b] - before[a]
+        place = np.arange(before[b] - before[a]) - np.repeat(first, sizes[a:b])
+        own = values[np.repeat(starts[a:b], sizes[a:b]) + place]
+        own = _BYTES[own] if own.dtype == np.uint8 else own
+        factors = mixed(np.arange(1, sizes[a:b].max(initial=0) + 1, dtype=np.uint64)) | np.uint64(1)
+        running = np.append(np.uint64(0), np.cumsum(own * factors[place], dtype=np.uint64))
+        sums[a:b] = running[first + sizes[a:b]] - running[first]
+    return mixed(sums)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread each value's bits over the whole 64-bit range."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

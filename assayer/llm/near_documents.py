@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.blocks import SPACE_BREAKS, mixed, prefix_hash, span_hash, text_arrays, word_spans
+from assayer.llm.blocks import SPACE_BREAKS, mixed, prefix_hash, sequence_hash, span_hash, text_arrays, word_spans
 from assayer.llm.similar_sets import similar_groups
 
 SHINGLE_WORDS = 5
@@ -49,7 +49,7 @@ def word_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_arrays(texts)
     data = _LOWER[data]
     starts, ends, before = word_spans(data, offsets, SPACE_BREAKS)
-    words = span_hash(prefix_hash(data), starts, ends)
+    words = sequence_hash(data, starts, ends)
     sizes = np.diff(before)
     counts = np.where(sizes > 0, np.maximum(sizes - SHINGLE_WORDS + 1, 1), 0)
     sums = np.append(0, np.cumsum(counts))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from assayer.llm.blocks import (
     PARTS, block_count, bucket_count, by_receiver, byte_groups, covered, group_steps,
     has_earlier_copy, in_blocks, in_parts, mixed, one_per_id, pack, packed_rows, part_of,
-    prefix_hash, runs_of, seen_earlier, senders, sliding_min, span_hash, stretches, take_spans,
+    runs_of, seen_earlier, senders, sequence_hash, sliding_min, stretches, take_spans,
     text_arrays, unpack, unpacked, window_hash)
 
 WIDTH = 100
@@ -135,7 +135,7 @@ def _send(group: pa.Table, names: pa.Table, width: int, buckets: int) -> pa.Tabl
     least = sliding_min(mixed(groups[:-8] + mixed(groups[8:])), width - 15)
     first, last = stretches(np.flatnonzero(near), least, owner)
     sizes = last - first + width
-    known = has_earlier_copy(span_hash(prefix_hash(data), first, first + sizes), sizes,
+    known = has_earlier_copy(sequence_hash(data, first, first + sizes), sizes,
                              groups[first], groups[first + sizes - 8], first)
     sent = np.stack([ids[owner[first]], first - offsets[owner[first]], sizes, np.where(known, 0, sizes)])
     parts = in_parts(least[first], buckets, lambda at: pack(sent[:, at]),

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from assayer.llm.blocks import (
     PARTS, block_count, bucket_count, by_receiver, covered, has_earlier_copy, in_blocks,
-    in_parts, mixed, one_per_id, pack, packed_rows, part_of, prefix_hash, runs_of, seen_earlier,
-    senders, sliding_min, span_hash, stretches, take_spans, text_arrays, unpacked, word_spans)
+    in_parts, mixed, one_per_id, pack, packed_rows, part_of, runs_of, seen_earlier, senders,
+    sequence_hash, sliding_min, stretches, take_spans, text_arrays, unpacked, word_spans)
 
 WINDOW_WORDS = 13
 GROUP_WORDS = 3  # words hashed together when a minimiser is chosen
@@ -69,7 +69,7 @@ def _send(group: pa.Table, width: int, buckets: int) -> pa.Table:
     ids = group["doc_id"].to_numpy()
     data, offsets = text_arrays(group["text"])
     starts, ends, before = word_spans(data, offsets)
-    words = span_hash(prefix_hash(data), starts, ends)
+    words = sequence_hash(data, starts, ends)
     if len(words) < width:
         return packed_rows([], _STRETCHES)
     span = min(GROUP_WORDS, width)
@@ -82,7 +82,7 @@ def _send(group: pa.Table, width: int, buckets: int) -> pa.Table:
     first, last = stretches(whole, least, owner)
     last = last + width - 1
     docs, lengths = ids[owner[first]], last + 1 - first
-    known = has_earlier_copy(span_hash(prefix_hash(words), first, last + 1), lengths,
+    known = has_earlier_copy(sequence_hash(words, first, last + 1), lengths,
                               words[first], words[last], docs)
     sizes = np.where(known, 0, ends[last] - starts[first])
     sent = np.stack([docs, first - before[owner[first]], lengths, sizes])
@@ -96,7 +96,7 @@ def _repeats(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     docs, firsts, lengths, sizes = unpacked(group["stretches"], "<i8", 4)
     data = unpacked(group["text"], "u1")
     starts, ends, before = word_spans(data, np.append(0, np.cumsum(sizes)))
-    words = span_hash(prefix_hash(data), starts, ends)
+    words = sequence_hash(data, starts, ends)
     windows = np.where(sizes > 0, lengths - width + 1, 0)
     owner = np.repeat(np.arange(len(docs)), windows)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)

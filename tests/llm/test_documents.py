@@ -70,6 +70,23 @@ def test_repeated_bytes(documents, texts):
         assert got[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def patterned_words():
+    """Two different words of 2,048 letters whose letters alternate by the same rule, from either letter."""
+    turns = [bin(i).count("1") % 2 for i in range(2048)]
+    return ["".join("ab"[turn ^ flip] for turn in turns) for flip in (0, 1)]
+
+
+def test_patterned_words_are_told_apart(spark):
+    one, two = patterned_words()
+    shared = " ".join(f"word{i}" for i in range(12))
+    documents = spark.createDataFrame([(1, f"{shared} {one}"), (2, f"{shared} {two}"), (3, one), (4, two), (5, two)],
+                                      "doc_id long, text string")
+    assert {row.n_removed for row in remove_repeated_passages(documents).collect()} == {0}
+    assert {row.doc_id: row.component_id for row in near_documents(documents).where("doc_id > 2").collect()} == {3: 3, 4: 4, 5: 4}
+    items = spark.createDataFrame([(1, two)], "item_id long, text string")
+    assert {row.doc_id for row in leaks(positional_index(documents), items).where("n_hit > 0").collect()} == {2, 4, 5}
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % MODULUS for a in COVER for b in COVER} == set(range(MODULUS))
 
