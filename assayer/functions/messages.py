@@ -97,6 +97,34 @@ def parse_json(payload: Column, schema: str, raw: bool = False,
     return _once(payload, lambda text: _once(F.xxhash64(text).cast("string"), lambda digest: marked(text, digest)))
 
 
+def field_kinds(payload: Column) -> Column:
+    """The top-level fields of a JSON object as sorted ``name:kind`` texts.
+
+    Kinds are string, number, boolean, array, object and null.  The result is null
+    unless the text is one strict JSON object and nothing else, which is made sure
+    of as in :func:`parse_json`.
+    """
+    def marked(text: Column, digest: Column) -> Column:
+        mark = F.concat(F.lit('{"_mark":"'), digest, F.lit('"}'))
+        whole = F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
+        found = F.from_json(whole, "array<map<string, variant>>",
+                            {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+        return _once(found, lambda messages: fields(messages, digest))
+
+    def fields(messages: Column, digest: Column) -> Column:
+        first, own, last = (F.get(messages, F.lit(i)) for i in range(3))
+        marks = [F.try_variant_get(F.try_element_at(end, F.lit("_mark")), "$", "string") for end in (first, last)]
+        named = F.transform(F.map_entries(own), lambda entry: F.concat(entry["key"], F.lit(":"), kind(entry["value"])))
+        return F.when((F.size(messages) == 3) & (marks[0] == digest) & (marks[1] == digest), F.array_sort(named))
+
+    def kind(value: Column) -> Column:
+        sort = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        return (F.when(value.isNull() | (sort == "VOID"), "null")
+                .when(sort.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sort)).otherwise("number"))
+
+    return _once(payload, lambda text: _once(F.xxhash64(text).cast("string"), lambda digest: marked(text, digest)))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is worked out once, however often it is named there."""
     return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -7,8 +7,9 @@ lines may also be shipped twice.  :func:`effective_log` keeps one line per
 (stream, batch).  A *run* is one ``(stream_id, run_start_ms)``: the job's
 timers restart with each run.
 
-The log grows by one line per micro-batch, so windows partitioned by stream
-or run hold at most one stream's lines.
+The log grows by one line per micro-batch, and a run may last for years.  Running
+values within a run are therefore computed in spans of its batch ids, so that no
+task sorts a whole run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.operators.spans import with_earlier_spans
+
 LOG_COLUMNS = ("stream_id", "batch_id", "run_start_ms", "end_ms", "validate_ms",
                "valid_rows", "invalid_rows")
 LOG_SCHEMA = ("stream_id string, batch_id bigint, run_start_ms bigint, end_ms bigint, "
@@ -23,6 +26,7 @@ LOG_SCHEMA = ("stream_id string, batch_id bigint, run_start_ms bigint, end_ms bi
 
 KEY = ("stream_id", "batch_id")
 RUN = ("stream_id", "run_start_ms")
+SPAN = 100_000  # batch ids of a run that one task sorts
 
 
 def effective_log(log: DataFrame) -> DataFrame:
@@ -43,36 +47,42 @@ def effective_log(log: DataFrame) -> DataFrame:
             .select(*LOG_COLUMNS))
 
 
-def _run_window():
-    return Window.partitionBy(*RUN).orderBy("batch_id")
+def _in_spans(eff: DataFrame, span: int) -> DataFrame:
+    return eff.withColumn("_span", F.floor(F.col("batch_id") / span))
+
 
+def _span_window():
+    return Window.partitionBy(*RUN, "_span").orderBy("batch_id")
 
-def validation_time(log: DataFrame) -> DataFrame:
+
+def validation_time(log: DataFrame, span: int = SPAN) -> DataFrame:
     """Validation seconds per batch and their running total within the run."""
-    eff = effective_log(log)
-    running = _run_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return eff.select(
+    took = F.coalesce("validate_ms", F.lit(0))
+    lines = with_earlier_spans(_in_spans(effective_log(log), span), RUN, "_span", _before=(F.sum, took))
+    running = _span_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return lines.select(
         "stream_id", "batch_id", "run_start_ms",
         (F.col("validate_ms") / F.lit(1000.0)).alias("validate_s"),
-        (F.sum(F.coalesce(F.col("validate_ms"), F.lit(0))).over(running) / F.lit(1000.0))
-        .alias("total_s"))
+        ((F.sum(took).over(running) + F.coalesce("_before", F.lit(0))) / F.lit(1000.0)).alias("total_s"))
 
 
-def with_cadence(eff: DataFrame) -> DataFrame:
+def with_cadence(eff: DataFrame, span: int = SPAN) -> DataFrame:
     """Add ``since_prev_s`` and ``since_start_s`` to effective log lines.
 
     The previous batch is the next lower batch id of the same run; the first
     batch of a run counts from the run's start.  Idle time counts.
     """
-    prev_end = F.lag("end_ms").over(_run_window())
-    return eff.withColumns({
+    last = F.struct("batch_id", "end_ms")
+    lines = with_earlier_spans(_in_spans(eff, span), RUN, "_span", _last=(F.max, last))
+    prev_end = F.coalesce(F.lag("end_ms").over(_span_window()), F.col("_last.end_ms"))
+    return lines.withColumns({
         "since_prev_s": (F.col("end_ms") - F.coalesce(prev_end, F.col("run_start_ms"))) / F.lit(1000.0),
         "since_start_s": (F.col("end_ms") - F.col("run_start_ms")) / F.lit(1000.0),
-    })
+    }).drop("_span", "_last")
 
 
-def batch_cadence(log: DataFrame) -> DataFrame:
-    return with_cadence(effective_log(log)).select(
+def batch_cadence(log: DataFrame, span: int = SPAN) -> DataFrame:
+    return with_cadence(effective_log(log), span).select(
         "stream_id", "batch_id", "since_prev_s", "since_start_s")
 
 
