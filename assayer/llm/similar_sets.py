@@ -28,6 +28,8 @@ LEAST_ALIKE = 0.5
 BLOCK = 128  # texts of a family in a block, about
 COLUMNS = 4096  # shingles that the texts of a cell are compared by at once
 
+FILTER_BITS = 1 << 26  # of the map that keeps texts without a family from travelling, 8 MB
+
 SLICE = 1 << 18  # bytes of text whose shingles are hashed at once, so that they stay in the processor's cache
 
 # The shingles' hashes of all texts, and the number of shingles before each text.
@@ -85,13 +87,29 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
     related = (sketches.join(leaders, "item", "left_semi").mapInArrow(send, _KEYS)
                .groupBy("bucket").applyInArrow(relate, _LINKS).distinct())
     families = stored(connected_components(related), "families")
-    cells = _dealt(families).join(texts, "item").select("item", "text", F.explode("cells").alias("cell"))
+    cells = _dealt(families).join(_mostly_in(texts, families), "item").select("item", "text", F.explode("cells").alias("cell"))
     linked = cells.repartition(buckets, "cell").sortWithinPartitions("cell", "item").mapInArrow(compare, _LINKS).distinct()
     groups = connected_components(linked)
     return same.join(groups, same["leader"] == groups["node"], "left").select(
         "item", "size", F.coalesce("component", "leader").alias("leader"))
 
 
+def _mostly_in(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """The texts that have a family, and few others, without a shuffle of all texts.
+
+    Each member sets one bit of a map of fixed size, whatever the number of members;
+    with more of them, more of the other texts pass.
+    """
+    member = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    bits = (families.select(member.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits")))
+    bit = F.pmod(F.xxhash64("item"), F.lit(FILTER_BITS))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("_part"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select("item", "text"))
+
+
 def _dealt(families: DataFrame) -> DataFrame:
     """Each item with the cells in which it meets all others of its family."""
     large = (families.groupBy("component").count().where(F.col("count") > BLOCK)
@@ -100,7 +118,7 @@ def _dealt(families: DataFrame) -> DataFrame:
     # A block's texts meet each other in each of its cells.
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("own"))
     cells = F.transform(others, lambda other: F.xxhash64("component", F.least("own", other), F.greatest("own", other)))
-    return (families.join(F.broadcast(large), "component", "left").withColumn("own", own)
+    return (families.join(large, "component", "left").withColumn("own", own)
             .select(F.col("node").alias("item"), F.coalesce(cells, F.array(F.xxhash64("component"))).alias("cells")))
 
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayer.llm.benchmark_leaks import leaks, phrase_matches, positional_index
 from assayer.llm.components import connected_components
@@ -15,6 +16,7 @@ from assayer.llm.quality_resampling import resample
 from assayer.llm.repeated_bytes import COVER, MODULUS, remove_repeated_bytes
 from assayer.llm.repeated_passages import remove_repeated_passages
 from assayer.llm.secrets import base_spans, find_secrets
+from assayer.llm.similar_sets import _mostly_in
 
 SCHEMA = "doc_id long, text string, runs string"  # runs clashes with a name used inside
 
@@ -168,6 +170,14 @@ def test_link_among_many_alike(spark):
     assert {row.doc_id: row.component_id for row in got} == pairs
 
 
+def test_only_members_and_few_others_travel(spark):
+    texts = spark.range(-20_000, 20_000).selectExpr("id AS item", "'x' AS text")
+    members = {row.item for row in texts.where("item % 9 = 0").collect()}
+    passed = {row.item for row in _mostly_in(texts, texts.where("item % 9 = 0").select(F.col("item").alias("node"))).collect()}
+    assert members <= passed
+    assert len(passed - members) < 20
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 40), (40, 60), (70, 70)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
