@@ -37,7 +37,7 @@ Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # From the MinHash values of each text that has shingles, a row of keys.
 Keys = Callable[[np.ndarray], np.ndarray]
 
-_SKETCHES = "item long, size long, content binary, keys binary, marks binary"
+_SKETCHES = "item long, size long, content binary, least binary"
 _KEYS = "bucket int, items binary, keys binary, marks binary"
 _LINKS = "a long, b long"
 
@@ -66,11 +66,11 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE):
-            yield _sketch(batch, shingles, values, keys)
+            yield _sketch(batch, shingles, values)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _send(batch, buckets).to_batches()
+            yield from _send(batch, values, keys, buckets).to_batches()
 
     def relate(group: pa.Table) -> pa.Table:
         return _relate(group, values, percent)
@@ -132,10 +132,9 @@ def _distinct(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes[new], np.append(0, np.cumsum(new))[before]
 
 
-def _sketch(batch: pa.RecordBatch, shingles: Shingles, values: int, keys: Keys) -> pa.RecordBatch:
+def _sketch(batch: pa.RecordBatch, shingles: Shingles, values: int) -> pa.RecordBatch:
     hashes, before = shingles(batch["text"])
-    least = minhashes(hashes, before, values) if len(hashes) else np.zeros((0, values), np.uint32)
-    marks, rows = iter(_marks(least)), iter(keys(least.astype(np.uint64)))
+    least = iter(minhashes(hashes, before, values) if len(hashes) else ())
     members, before = _distinct(hashes, before)
     # Two sums over a set's members tell it from any other set.
     sums = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(members + salt), dtype=np.uint64))[before])
@@ -144,8 +143,7 @@ def _sketch(batch: pa.RecordBatch, shingles: Shingles, values: int, keys: Keys)
     return pa.record_batch({
         "item": batch["item"], "size": sizes,
         "content": pa.array([pair.tobytes() for pair in np.stack(sums, axis=1)], pa.binary()),
-        "keys": pa.array([next(rows).tobytes() if size else b"" for size in sizes], pa.binary()),
-        "marks": pa.array([next(marks).tobytes() if size else b"" for size in sizes], pa.binary())})
+        "least": pa.array([next(least).tobytes() if size else b"" for size in sizes], pa.binary())})
 
 
 def _marks(least: np.ndarray) -> np.ndarray:
@@ -161,14 +159,14 @@ def _alikeness(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return (16 * equal - 1) / 15
 
 
-def _send(batch: pa.RecordBatch, buckets: int) -> pa.Table:
+def _send(batch: pa.RecordBatch, values: int, keys: Keys, buckets: int) -> pa.Table:
     """The keys for each bucket, with item, size and marks of its MinHash values."""
     if not len(batch):
         return packed_rows([], _KEYS)
-    keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), "<u8")
+    least = np.frombuffer(b"".join(batch["least"].to_pylist()), "<u4").reshape(-1, values)
+    marks, keys = _marks(least), keys(least.astype(np.uint64)).ravel()
     owner = np.repeat(np.arange(len(batch)), len(keys) // len(batch))
     items = np.stack([batch[name].to_numpy() for name in ("item", "size")])
-    marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint8).reshape(len(batch), -1)
     return packed_rows([(bucket, pack(items[:, owner[at]]), pack((keys[at] // np.uint64(buckets)).astype("<u4")),
                          pack(marks[owner[at]]))
                         for bucket, at in by_receiver(keys % np.uint64(buckets))], _KEYS)
