@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from assayer.llm import similar_sets
 from assayer.llm.benchmark_leaks import leaks, phrase_matches, positional_index
 from assayer.llm.components import connected_components
 from assayer.llm.fuzzy_lines import keep_first_lines
@@ -203,3 +205,8 @@ def test_secrets(spark):
         (0, 'Password = "abcdefghijkl'), (1, "AKIAABCDEFGHIJKLMN"), (2, "0123456789abcdef0")]
     got = find_secrets(spark.createDataFrame([(1, text), (2, None), (2, "")], "doc_id long, text string")).collect()
     assert sorted(len(row.spans) for row in got) == [0, 0, 3]
+
+
+def test_stored_minhash_values_take_two_bytes():
+    least = similar_sets.minhashes(np.arange(1, 90, dtype=np.uint64) << np.uint64(40), np.array([0, 40, 89]), 42)
+    assert least.shape == (2, 42) and least.nbytes == 2 * 42 * 2
