@@ -6,11 +6,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from assayer.llm import similar_sets
 from assayer.llm.benchmark_leaks import leaks, phrase_matches, positional_index
+from assayer.llm.blocks import pack
 from assayer.llm.components import connected_components
 from assayer.llm.fuzzy_lines import keep_first_lines
 from assayer.llm.near_documents import near_documents
@@ -210,3 +212,17 @@ def test_secrets(spark):
 def test_stored_minhash_values_take_two_bytes():
     least = similar_sets.minhashes(np.arange(1, 90, dtype=np.uint64) << np.uint64(40), np.array([0, 40, 89]), 42)
     assert least.shape == (2, 42) and least.nbytes == 2 * 42 * 2
+
+
+def test_unlike_texts_under_one_key_do_not_all_meet(monkeypatch):
+    rng = np.random.default_rng(4)
+    least = rng.integers(0, 1 << 16, (6000, 42)).astype("<u2")
+    least[3000:3100] = least[:100]
+    least[3000:3100, ::4] += 1  # a quarter of the values differ
+    items = np.stack([np.arange(6000), np.full(6000, 50)])
+    group = pa.table({"items": [pack(items)], "keys": [pack(np.zeros(6000, "<u4"))], "marks": [pack(similar_sets._marks(least))]})
+    compared, alikeness = [], similar_sets._alikeness
+    monkeypatch.setattr(similar_sets, "_alikeness", lambda one, two: compared.append(len(one)) or alikeness(one, two))
+    pairs = {(row["a"], row["b"]) for row in similar_sets._relate(group, 42, 75).to_pylist()}
+    assert {(i, i + 3000) for i in range(100)} <= pairs and len(pairs) < 120
+    assert sum(compared) < 6000 * 600
