@@ -102,13 +102,20 @@ def _short(names: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _repeated_names(group: pa.Table) -> pa.Table:
-    """For each sender, its names that occur more than once; the bucket is added in front."""
+    """For each sender, its names that occur more than once; the bucket is added in front.
+
+    All senders' names are sorted once, so the work does not grow with their number.
+    """
     names = [unpack(blob.as_py(), "<u4") for blob in group["names"]]
-    every = np.sort(np.concatenate(names))
-    twice = np.unique(every[1:][every[1:] == every[:-1]])
+    every = np.concatenate(names)
+    order = np.argsort(every, kind="stable")
+    same = np.flatnonzero(every[order[1:]] == every[order[:-1]])
+    twice = np.zeros(len(every), bool)
+    twice[order[same]] = twice[order[same + 1]] = True
     bucket = np.uint64(group["bucket"][0].as_py()) << np.uint64(32)
-    return packed_rows([(block.as_py(), pack(bucket | np.intersect1d(own, twice).astype("<u8")))
-                        for block, own in zip(group["block"], names, strict=True)], _REPEATED)
+    parts = np.split(twice, np.cumsum([len(own) for own in names])[:-1])
+    return packed_rows([(block.as_py(), pack(bucket | np.unique(own[again]).astype("<u8")))
+                        for block, own, again in zip(group["block"], names, parts, strict=True)], _REPEATED)
 
 
 def _send(group: pa.Table, names: pa.Table, width: int, buckets: int) -> pa.Table:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from assayer.llm import similar_sets
 from assayer.llm.benchmark_leaks import leaks, phrase_matches, positional_index
-from assayer.llm.blocks import pack
+from assayer.llm.blocks import pack, unpack
 from assayer.llm.components import connected_components
 from assayer.llm.fuzzy_lines import keep_first_lines
 from assayer.llm.near_documents import near_documents
 from assayer.llm.quality_resampling import resample
-from assayer.llm.repeated_bytes import COVER, MODULUS, remove_repeated_bytes
+from assayer.llm.repeated_bytes import COVER, MODULUS, _repeated_names, remove_repeated_bytes
 from assayer.llm.repeated_passages import remove_repeated_passages
 from assayer.llm.secrets import base_spans, find_secrets
 from assayer.llm.similar_sets import _mostly_in
@@ -214,6 +215,19 @@ def test_stored_minhash_values_take_two_bytes():
     assert least.shape == (2, 42) and least.nbytes == 2 * 42 * 2
 
 
+def test_repeated_names_of_many_senders():
+    rng = np.random.default_rng(3)
+    names = [np.sort(rng.integers(0, 1 << 22, 7000, dtype=np.uint32)) for _ in range(200)]
+    group = pa.table({"bucket": [3] * 200, "block": range(200), "names": [pack(own) for own in names]})
+    begun = time.monotonic()
+    found = _repeated_names(group).to_pylist()
+    assert time.monotonic() - begun < 5
+    values, counts = np.unique(np.concatenate(names), return_counts=True)
+    for row in found[::50]:
+        want = np.intersect1d(names[row["block"]], values[counts > 1]).astype(np.uint64) | np.uint64(3 << 32)
+        assert np.array_equal(unpack(row["names"], "<u8"), want)
+
+
 def test_unlike_texts_under_one_key_do_not_all_meet(monkeypatch):
     rng = np.random.default_rng(4)
     least = rng.integers(0, 1 << 16, (6000, 42)).astype("<u2")
