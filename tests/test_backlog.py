@@ -10,6 +10,7 @@ import pytest
 
 from assayer.operators import ordered
 from assayer.plans import row_topic, streams
+from assayer.sources import topic as topics
 from assayer.sources.tables import current_table
 from assayer.sources.topic import TOPIC_RECORD_SCHEMA, read_topic
 from assayer.streaming import replay
@@ -78,6 +79,20 @@ def test_compaction_keeps_rows_also_when_it_fails(spark, tmp_path):
     assert readings(spark, s).total() == 200 and {row.files for row in batch_files(spark, s).collect()} == {1}
 
 
+def test_large_portions_have_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "FILE_RECORDS", 10)
+    archive = topic(spark, str(tmp_path / "topic"), [payload(id=i) for i in range(200)])
+    s = streams.cleanse_settings(spark, archive, "large", max_records=33, ledger=True)
+    run(spark, s)
+    taken = Counter()
+    for row in current_table(spark, s.tables["ledger"]).collect():
+        taken[row.batch_id] += row.records
+    assert [taken[i] for i in range(7)] == [33] * 6 + [2]
+    files = spark.read.parquet(f"{s.checkpoint_path}-portions").groupBy("portion").count().collect()
+    assert len(files) == 25 and max(row["count"] for row in files) <= 10
+    assert sorted(r[0] for r in readings(spark, s)) == list(range(200))
+
+
 def test_replay_recovers_each_reading_once(spark, tmp_path):
     arrays = {"id": [7, "x", 8], "timestamp": [1709510400.25] * 3, "value": [0.5, 1, None], "type": ["car"] * 3}
     values = [
