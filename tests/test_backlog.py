@@ -13,7 +13,7 @@ from assayer.plans import row_topic, streams
 from assayer.sources import topic as topics
 from assayer.sources.tables import current_table
 from assayer.sources.topic import TOPIC_RECORD_SCHEMA, read_topic
-from assayer.streaming import replay
+from assayer.streaming import compaction, replay
 from assayer.streaming.compaction import batch_files, compact
 from assayer.streaming.latest import COLUMNS, read_latest, start_latest
 from assayer.streaming.pipeline import start_cleanse
@@ -93,6 +93,23 @@ def test_large_portions_have_several_files(spark, tmp_path, monkeypatch):
     assert sorted(r[0] for r in readings(spark, s)) == list(range(200))
 
 
+def test_large_batches_are_merged_into_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "FILE_ROWS", 50)
+    archive = topic(spark, str(tmp_path / "topic"), [payload(id=i) for i in range(100)])
+    s = streams.cleanse_settings(spark, archive, "shared_out", parse_partitions=6)
+    run(spark, s)
+    before = readings(spark, s)
+    # Small partitions would be read and written together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = []
+        compact(spark, s, before_swap=lambda: found.extend(row.needed for row in batch_files(spark, s).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found == [2] and [row.files for row in batch_files(spark, s).collect()][0] in (1, 2)
+    assert readings(spark, s) == before and compact(spark, s) == 0
+
+
 def test_replay_recovers_each_reading_once(spark, tmp_path):
     arrays = {"id": [7, "x", 8], "timestamp": [1709510400.25] * 3, "value": [0.5, 1, None], "type": ["car"] * 3}
     values = [
