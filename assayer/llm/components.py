@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "components")
     links = links.where("a <> b").select("a", "b")
     for turn in count():
-        links.mapInArrow(_join_links, _LINKS).write.parquet(f"{folder}/{turn}")
+        links.mapInArrow(join_links, _LINKS).write.parquet(f"{folder}/{turn}")
         links = spark.read.parquet(f"{folder}/{turn}")
         roots = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"), F.max("b").alias("other"))
         below = links.select(F.col("b").alias("node")).distinct()
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = spark.read.parquet(f"{folder}/{turn}-hung")
 
 
-def _join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def join_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of the links with the smallest that it is connected with by these links."""
     above: dict[int, int] = {}
 

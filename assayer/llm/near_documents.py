@@ -4,7 +4,8 @@ A plain banding of 100 tables with four MinHash values each would compute 400
 values.  Here two collections of ten pairs are computed, 40 values, and every
 pair of the one combined with every pair of the other names a table's key.  Two
 documents that share three quarters of their shingles have an equal key with a
-probability above 0.999, closer ones with more.
+probability above 0.999, closer ones with more.  A document travels once for each
+pair of the first collection; those of the second are combined with it on arrival.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def near_documents(documents: DataFrame) -> DataFrame:
     share an id and text are one document.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("item"), "text")
-    return similar_groups(texts, word_shingles, 4 * COLLECTION, tensored_keys).select(
+    return similar_groups(texts, word_shingles, 4 * COLLECTION, pair_keys, tensored=COLLECTION).select(
         F.col("item").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.col("leader").alias("component_id"), (F.col("item") == F.col("leader")).alias("kept"))
 
@@ -59,9 +60,7 @@ def word_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(span_hash(prefix, first, last) + (last - first).astype(np.uint64)), sums
 
 
-def tensored_keys(values: np.ndarray) -> np.ndarray:
-    """A key for each combination of a pair of the first and one of the second collection."""
-    values = mixed(values).reshape(-1, 2, COLLECTION, 2)
-    pairs = mixed(values[..., 0] + mixed(values[..., 1]))
-    tables = np.arange(COLLECTION * COLLECTION, dtype=np.uint64).reshape(COLLECTION, COLLECTION)
-    return mixed(pairs[:, 0, :, None] + mixed(pairs[:, 1, None, :] + tables)).reshape(len(values), tables.size)
+def pair_keys(values: np.ndarray) -> np.ndarray:
+    """A key for each pair of the first collection."""
+    pairs = mixed(values).reshape(-1, 2, COLLECTION, 2)[:, 0]
+    return mixed(pairs[..., 0] + mixed(pairs[..., 1] + np.arange(COLLECTION, dtype=np.uint64)))

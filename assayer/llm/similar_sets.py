@@ -14,11 +14,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.blocks import bucket_count, by_receiver, mixed, pack, packed_rows, text_slices, unpack, unpacked
-from assayer.llm.components import connected_components
+from assayer.llm.components import connected_components, join_links
 from assayer.session import scratch_path
 
 PERCENT = 75  # least size of the overlap, of the united sets
@@ -54,12 +54,15 @@ def minhashes(hashes: np.ndarray, before: np.ndarray, values: int) -> np.ndarray
     return np.stack([np.minimum.reduceat(hashes * factor, first).astype("<u2") for factor in factors], axis=1)
 
 
-def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys, percent: int = PERCENT) -> DataFrame:
+def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys, percent: int = PERCENT,
+                   tensored: int = 0) -> DataFrame:
     """Item, size (of its set) and leader, the smallest item it is linked with.
 
     ``texts`` has item (a whole number) and text.  Two items are linked if their
     sets overlap by ``percent`` of the united set, or through further items; an
     item without shingles stands alone.  ``keys`` gets so many MinHash ``values``.
+    With ``tensored``, texts that share a key must also agree in one of so many last
+    pairs of values; these pairs travel with each key and are compared where texts meet.
     """
     spark = texts.sparkSession
     buckets, folder = bucket_count(spark), scratch_path(spark, "similar-sets")
@@ -77,18 +80,17 @@ def similar_groups(texts: DataFrame, shingles: Shingles, values: int, keys: Keys
             yield from _send(batch, values, keys, buckets).to_batches()
 
     def relate(group: pa.Table) -> pa.Table:
-        return _relate(group, values, percent)
+        return _relate(group, values, percent, tensored)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
             yield _compare(cell, shingles, percent)
 
-    sketches = stored(texts.mapInArrow(sketch, _SKETCHES), "sketches")
-    same = sketches.where("size > 0").groupBy("content").agg(F.min("item").alias("leader"))
-    same = stored(sketches.select("item", "size", "content").join(same, "content", "left")
-                  .select("item", "size", F.coalesce("leader", "item").alias("leader")), "same")
-    leaders = same.where("item = leader AND size > 0").select("item")
-    related = (sketches.join(leaders, "item", "left_semi").mapInArrow(send, _KEYS)
+    # Texts with the same set meet once, and only their first one keeps its MinHash values.
+    alike = Window.partitionBy("content").orderBy("item").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same = stored(texts.mapInArrow(sketch, _SKETCHES).withColumn("leader", F.first("item").over(alike))
+                  .select("item", "size", "leader", F.when(F.col("item") == F.col("leader"), F.col("least")).alias("least")), "same")
+    related = (same.where("length(least) > 0").mapInArrow(send, _KEYS)
                .groupBy("bucket").applyInArrow(relate, _LINKS).distinct())
     families = stored(connected_components(related), "families")
     cells = _dealt(families).join(_mostly_in(texts, families), "item").select("item", "text", F.explode("cells").alias("cell"))
@@ -143,11 +145,17 @@ def _sketch(batch: pa.RecordBatch, shingles: Shingles, values: int) -> pa.Record
     # Two sums over a set's members tell it from any other set.
     sums = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(members + salt), dtype=np.uint64))[before])
             for salt in (np.uint64(1), np.uint64(2))]
-    sizes = np.diff(before)
+    sizes, items = np.diff(before), batch["item"].to_numpy()
+    order = np.lexsort([items, *sums])
+    first = np.ones(len(items), bool)
+    first[order[1:]] = np.logical_or.reduce([np.diff(own[order]) != 0 for own in sums])
+    # A text without shingles is like no other, so its item stands for its content.
+    content = [pair.tobytes() if size else item.tobytes()
+               for pair, size, item in zip(np.stack(sums, axis=1), sizes, items, strict=True)]
+    least = [next(least).tobytes() if size else b"" for size in sizes]
     return pa.record_batch({
-        "item": batch["item"], "size": sizes,
-        "content": pa.array([pair.tobytes() for pair in np.stack(sums, axis=1)], pa.binary()),
-        "least": pa.array([next(least).tobytes() if size else b"" for size in sizes], pa.binary())})
+        "item": batch["item"], "size": sizes, "content": pa.array(content, pa.binary()),
+        "least": pa.array([own if new else b"" for own, new in zip(least, first, strict=True)], pa.binary())})
 
 
 def _marks(least: np.ndarray) -> np.ndarray:
@@ -176,8 +184,8 @@ def _send(batch: pa.RecordBatch, values: int, keys: Keys, buckets: int) -> pa.Ta
                         for bucket, at in by_receiver(keys % np.uint64(buckets))], _KEYS)
 
 
-def _relate(group: pa.Table, values: int, percent: int) -> pa.Table:
-    """Pairs of items that share a key and look alike, enough to connect all that do.
+def _relate(group: pa.Table, values: int, percent: int, tensored: int = 0) -> pa.Table:
+    """Items that share a key and look alike, each next to the smallest it is connected with here.
 
     Unlike texts may share a key in any number.  Where they are too many for each to
     meet all others, they meet under finer keys, made from more of their marks.
@@ -190,15 +198,31 @@ def _relate(group: pa.Table, values: int, percent: int) -> pa.Table:
         near[near] = _alikeness(marks[one[near]], marks[two[near]]) >= LEAST_ALIKE
         return near
 
-    row, start = _by_key(keys)
-    pairs, family, rest = _meet(row, start, np.arange(len(row)), alike, TURNS)
-    found, row, start, family = [pairs], row[rest], start[rest], family[rest]
-    for finer in _finer_keys(start, marks[row]):
-        order, first = _by_key(finer)
-        _, one, of = np.unique(first * len(keys) + family[order], return_index=True, return_inverse=True)
-        found.append(_meet(row[order], first, one[of], alike)[0])
-    a, b = np.unique(np.sort(items[np.concatenate(found, axis=1)], axis=0), axis=1)
-    return pa.table({"a": a, "b": b})
+    found = [np.zeros((2, 0), np.int64)]
+    for at, own in _tensored(keys, marks, tensored):
+        order, start = _by_key(own)
+        row = at[order]
+        pairs, family, rest = _meet(row, start, np.arange(len(row)), alike, TURNS)
+        found.append(pairs)
+        row, start, family = row[rest], start[rest], family[rest]
+        for finer in _finer_keys(start, marks[row]):
+            order, first = _by_key(finer)
+            _, one, of = np.unique(first * len(keys) + family[order], return_index=True, return_inverse=True)
+            found.append(_meet(row[order], first, one[of], alike)[0])
+    a, b = items[np.concatenate(found, axis=1)]
+    links = pa.Table.from_batches(join_links([pa.record_batch({"a": a, "b": b})]))
+    return pa.table({"a": links["b"], "b": links["a"]})
+
+
+def _tensored(keys: np.ndarray, marks: np.ndarray, pairs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of shared keys and, for each of the last pairs of marks, the keys combined with it."""
+    if not pairs:
+        yield np.arange(len(keys)), keys
+        return
+    order, start = _by_key(keys)
+    at = order[np.bincount(start, minlength=len(keys))[start] > 1]
+    for pair in range(-pairs, 0):
+        yield at, keys[at].astype(np.uint64) << np.uint64(8) | marks[at, pair]
 
 
 def _by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from assayer.llm.benchmark_leaks import leaks, phrase_matches, positional_index
 from assayer.llm.blocks import pack, unpack
 from assayer.llm.components import connected_components
 from assayer.llm.fuzzy_lines import keep_first_lines
-from assayer.llm.near_documents import near_documents
+from assayer.llm.near_documents import near_documents, pair_keys, word_shingles
 from assayer.llm.quality_resampling import resample
 from assayer.llm.repeated_bytes import COVER, MODULUS, _repeated_names, remove_repeated_bytes
 from assayer.llm.repeated_passages import remove_repeated_passages
@@ -240,3 +240,29 @@ def test_unlike_texts_under_one_key_do_not_all_meet(monkeypatch):
     pairs = {(row["a"], row["b"]) for row in similar_sets._relate(group, 42, 75).to_pylist()}
     assert {(i, i + 3000) for i in range(100)} <= pairs and len(pairs) < 120
     assert sum(compared) < 6000 * 600
+
+
+def test_a_large_family_has_one_link_for_each_text():
+    rng = np.random.default_rng(5)
+    items, keys = rng.permutation(400), np.repeat(np.arange(20), 300)
+    own = np.concatenate([rng.permutation(400)[:300] for _ in range(20)])
+    least = np.tile(rng.integers(0, 1 << 16, 40), (len(own), 1)).astype("<u2")
+    group = pa.table({"items": [pack(np.stack([items[own], np.full(len(own), 50)]))], "keys": [pack(keys.astype("<u4"))],
+                      "marks": [pack(similar_sets._marks(least))]})
+    for tensored in (0, 10):
+        links = similar_sets._relate(group, 40, 75, tensored).to_pylist()
+        assert sorted(row["b"] for row in links) == list(range(1, 400)) and {row["a"] for row in links} == {0}
+
+
+def test_a_document_travels_once_for_each_first_pair():
+    least = np.arange(80, dtype="<u2").reshape(2, 40)
+    batch = pa.record_batch({"item": [1, 2], "size": [50, 50], "least": [own.tobytes() for own in least]})
+    sent = similar_sets._send(batch, 40, pair_keys, 1)
+    assert len(unpack(sent["keys"][0].as_py(), "<u4")) == 2 * 10
+
+
+def test_only_the_first_of_equal_texts_keeps_minhash_values():
+    batch = pa.record_batch({"item": [3, 1, 2, 5, 4], "text": ["same words", "same words", "other words", None, ""]})
+    got = similar_sets._sketch(batch, word_shingles, 40)
+    assert [len(own) for own in got["least"].to_pylist()] == [0, 80, 80, 0, 0]
+    assert len(set(got["content"].to_pylist())) == 4
