@@ -254,6 +254,20 @@ def test_a_large_family_has_one_link_for_each_text():
         assert sorted(row["b"] for row in links) == list(range(1, 400)) and {row["a"] for row in links} == {0}
 
 
+def test_comparing_a_large_family_tells_about_one_link_for_each_text(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    words, rows = [f"w{i}" for i in range(120)], []
+    for i in range(1000):  # made-up near copies, each with one word of its own
+        own = list(words)
+        own[rng.integers(120)] = f"own{i}"
+        rows.append((i, " ".join(own)))
+    told, components = [], similar_sets.connected_components
+    monkeypatch.setattr(similar_sets, "connected_components", lambda links: told.append(links.count()) or components(links))
+    got = near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.component_id for row in got} == {0} and len(got) == 1000
+    assert told[1] < 1100
+
+
 def test_a_document_travels_once_for_each_first_pair():
     least = np.arange(80, dtype="<u2").reshape(2, 40)
     batch = pa.record_batch({"item": [1, 2], "size": [50, 50], "least": [own.tobytes() for own in least]})
