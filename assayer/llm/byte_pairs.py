@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORDS_AT_ONCE = 20_000
 
 SLICE = 2 << 20  # bytes of text that are encoded and decoded together
-MOST_KNOWN = 8 << 20  # characters of the words that a worker remembers, checked after each slice of texts
+MOST_KNOWN = 2 << 20  # characters of the words that a worker learns before it forgets those not in use
 MOST_SQUARES = 10_000_000  # sum of squared lengths of the words in a query, which bounds its rows
 LONG_WORD = 200
 
@@ -115,13 +115,13 @@ def encode_and_decode(documents: DataFrame, ranks: str | None = None, pattern: s
         lines = file.read()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = coder(lines, pattern)
-        for batch in text_slices(batches, SLICE):
-            ids = known.encode([text or "" for text in batch["text"].to_pylist()])
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary()),
-                "n_tokens": np.array([len(x) // 4 for x in ids]),
-                "decoded": pa.array(known.decode(ids), pa.binary())})
+        with coder(lines, pattern) as known:
+            for batch in text_slices(batches, SLICE):
+                ids = known.encode([text or "" for text in batch["text"].to_pylist()])
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary()),
+                    "n_tokens": np.array([len(x) // 4 for x in ids]),
+                    "decoded": pa.array(known.decode(ids), pa.binary())})
 
     return documents.select("doc_id", "text").mapInArrow(code, _CODED)
 
@@ -138,36 +138,48 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class Coder:
-    """Encodes and decodes with one vocabulary."""
+    """Encodes and decodes with one vocabulary, within a ``with`` block.
+
+    Its database lasts as long as the block.  A worker outlives its task, and an
+    idle one would keep about 100 MB of the database's memory from other work.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.split = regex.compile(pattern).findall
         self.tokens = {token.decode(): np.array([rank], "<u4").tobytes()
                        for token, rank in ranks.items() if _is_text(token)}
-        self.forget()
+        self.known, self.learnt = dict(self.tokens), 0
         self.letters = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         pairs = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         first, second, ids = np.array(pairs, np.int32).reshape(-1, 3).T
-        vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()),
-                               "bytes": [token.decode("latin-1") for token in ranks]})
-        merges = pa.table({"first": first, "second": second, "id": ids})
-        for name, table in (("merges", merges), ("vocabulary", vocabulary)):
+        self.tables = {
+            "merges": pa.table({"first": first, "second": second, "id": ids}),
+            "vocabulary": pa.table({"id": pa.array(ranks.values(), pa.int32()),
+                                    "bytes": [token.decode("latin-1") for token in ranks]})}
+
+    def __enter__(self) -> Coder:
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        for name, table in self.tables.items():
             self.db.register("given", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.db.unregister("given")
+        return self
 
-    def forget(self) -> None:
-        """Know the vocabulary's own words only."""
-        self.known, self.learnt = dict(self.tokens), 0
+    def __exit__(self, *failure: object) -> None:
+        self.db.close()
+
+    def forget(self, used: set[str]) -> None:
+        """Know only the vocabulary's own words and those in use; most others occur just once."""
+        self.known, self.learnt = self.tokens | {word: self.known[word] for word in used & self.known.keys()}, 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         split = [self.split(text) for text in texts]
+        used = set().union(*split)
         if self.learnt > MOST_KNOWN:
-            self.forget()
-        new = set().union(*split).difference(self.known)
+            self.forget(used)
+        new = used.difference(self.known)
         for sql, words in ((CONTRACT_SQL, [w for w in new if len(w) <= LONG_WORD]),
                            (CONTRACT_ALL_SQL, [w for w in new if len(w) > LONG_WORD])):
             squares = np.cumsum([0, *(len(word) ** 2 for word in words)])

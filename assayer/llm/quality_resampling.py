@@ -21,6 +21,7 @@ from assayer.operators.ranking import with_global_rank
 from assayer.session import scratch_path
 
 BUCKETS = 1 << 14
+SLICE = 1 << 18  # bytes of text whose grams are counted at once; arrays for more would stay in a worker's memory
 MOST_TARGETS = 20_000  # labelled documents that the target's model counts, at most
 RECALL = 0.999  # share of the documents labelled good whose weight must suffice
 STANDARD_GRAMS = 1000  # length to which weights are scaled, so that long and short texts compare
@@ -79,7 +80,7 @@ def resample(documents: DataFrame, labels: DataFrame, recall: float = RECALL) ->
     ratio = _log_ratio(texts, np.array([row.doc_id for row in chosen], np.int64))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE):
             buckets, before = grams(batch["text"])
             sums = np.append(0.0, np.cumsum(ratio[buckets]))
             weight = STANDARD_GRAMS * np.diff(sums[before]) / np.maximum(np.diff(before), 1)
@@ -105,7 +106,7 @@ def _log_ratio(texts: DataFrame, targets: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, BUCKETS), np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE):
             buckets, before = grams(batch["text"])
             chosen = np.repeat(np.isin(batch["doc_id"].to_numpy(), targets), np.diff(before))
             sums += [np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets[chosen], minlength=BUCKETS)]

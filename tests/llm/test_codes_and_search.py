@@ -6,11 +6,13 @@ import math
 import os
 import random
 
+import duckdb
 import numpy as np
 import pytest
 import tiktoken
 
-from assayer.llm.byte_pairs import PATTERN, encode_and_decode, read_ranks
+from assayer.llm import byte_pairs
+from assayer.llm.byte_pairs import PATTERN, Coder, encode_and_decode, read_ranks
 from assayer.llm.character_network import CharacterNetwork
 from assayer.llm.url_rules import RULES, judge_urls
 from assayer.llm.vector_search import top_matches
@@ -30,6 +32,23 @@ def test_encoding_equals_the_reference_library(spark):
         assert bytes(row.decoded).decode() == text
 
 
+def test_coder_keeps_little_between_tasks(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MOST_KNOWN", 1000)
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"abc": 257}
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = Coder(ranks)
+    for task in range(2):
+        with coder:
+            for part in range(8):
+                texts = [f"abcabd {'abc' * (100 * task + 10 * part + i + 1)}" for i in range(10)]
+                assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == list(map(plain.encode_ordinary, texts))
+                assert coder.decode(coder.encode(texts)) == [text.encode() for text in texts]
+                # Words that only earlier texts had are forgotten, common ones are not.
+                assert "abcabd" in coder.known and len(coder.known) < len(coder.tokens) + 40
+        with pytest.raises(duckdb.ConnectionException):
+            coder.db.sql("SELECT 1")
+
+
 def test_network_tells_held_out_windows_apart():
     # Made-up keys of random characters, and made-up words.
     rng = random.Random(1)

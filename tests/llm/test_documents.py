@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.llm import similar_sets
+from assayer.llm import blocks, similar_sets
 from assayer.llm.benchmark_leaks import leaks, phrase_matches, positional_index
 from assayer.llm.blocks import pack, unpack
 from assayer.llm.components import connected_components
@@ -201,6 +201,18 @@ def test_quality_sample_keeps_good_text(spark):
     assert len(got) == len(rows)
 
 
+def test_quality_leaves_workers_small(spark):
+    documents = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some text "), 250).alias("text"))
+    assert resample(documents, documents.select("doc_id", F.lit(1).alias("quality"))).count() == 3000
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.record_batch({"size": [max(map(len, blocks._powers.values()))]})
+
+    # Workers outlive their tasks, with the powers that they have computed.
+    assert max(row.size for row in spark.range(0, 8, 1, 8).mapInArrow(kept, "size long").collect()) < 1 << 20
+
+
 def test_secrets(spark):
     # All of these are made up for the test.
     text = 'x Password = "abcdefghijkl" é AKIAABCDEFGHIJKLMN 0123456789abcdef0 token:short'
