@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORDS_AT_ONCE = 20_000
 
 SLICE = 2 << 20  # bytes of text that are encoded and decoded together
-MOST_KNOWN = 2 << 20  # characters of the words that a worker learns before it forgets those not in use
+MOST_KNOWN = 8 << 20  # characters of the words that a worker learns before it forgets those not in use
 MOST_SQUARES = 10_000_000  # sum of squared lengths of the words in a query, which bounds its rows
 LONG_WORD = 200
 
